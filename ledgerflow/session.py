@@ -9,8 +9,8 @@ it, never to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import shutil
 import tempfile
 import uuid
 import zipfile
@@ -81,32 +81,40 @@ def local_path(path: str) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 
     Jobs that run Python inside tasks (archive decoding, file exports) call
-    this once per SparkContext; it zips the installed package and adds it with
+    this; it zips the package once per application and adds it with
     ``addPyFile``.  On a cluster that already distributes the package through
     ``--py-files`` this is harmless.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    key = sc.applicationId
+    if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
+    sources = []
+    for root, _dirs, files in os.walk(package_dir):
+        if "__pycache__" in root:
+            continue
+        for fname in sorted(files):
+            if fname.endswith((".py", ".sql")):
+                sources.append(os.path.join(root, fname))
+    digest = hashlib.sha256()
+    for full in sorted(sources):
+        with open(full, "rb") as fh:
+            digest.update(full.encode() + fh.read())
     staging = tempfile.mkdtemp(prefix="ledgerflow-pkg-")
-    archive = os.path.join(staging, "ledgerflow.zip")
+    archive = os.path.join(staging, f"ledgerflow-{digest.hexdigest()[:16]}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(package_dir):
-            if "__pycache__" in root:
-                continue
-            for fname in files:
-                if fname.endswith((".py", ".sql")):
-                    full = os.path.join(root, fname)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
+        for full in sorted(sources):
+            rel = os.path.relpath(full, os.path.dirname(package_dir))
+            info = zipfile.ZipInfo(rel, date_time=(2020, 1, 1, 0, 0, 0))
+            with open(full, "rb") as fh:
+                zf.writestr(info, fh.read())
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
-    shutil.rmtree(staging, ignore_errors=True)
+    _SHIPPED.add(key)
