@@ -10,7 +10,7 @@ ISO = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _parse(col: Column, fmt: str, lenient: bool) -> Column:
-    return F.try_to_date(col, F.lit(fmt)) if lenient else F.to_date(col, fmt)
+    return F.try_to_date(col, fmt) if lenient else F.to_date(col, fmt)
 
 
 def parse_registry_date(c, lenient: bool = True) -> Column:
