@@ -68,3 +68,17 @@ def ingest(archives: DataFrame, columns: list[str] | None = arc.KNOWN_COLUMNS) -
 def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     """Unpacked, normalized claims lines of every quarterly archive."""
     return ingest(tables.ledger_archives(spark, folder)).select(*LEDGER_OUTPUT)
+
+
+# Reference SQL (DuckDB, input tables as views).
+
+SCAN_ARCHIVES_SQL = "SELECT path, length, modification_time FROM ledger_archives WHERE suffix(path, '.zip')"
+
+LATEST_ARCHIVES_SQL = """WITH tagged AS (
+  SELECT path, nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '([1-4]T[0-9]{4})', 1), '') AS period,
+         modification_time FROM ledger_archives),
+typed AS (SELECT path, period, CAST(substr(period, 3, 4) AS INTEGER) AS year,
+                 CAST(substr(period, 1, 1) AS INTEGER) AS quarter, modification_time
+          FROM tagged WHERE period IS NOT NULL),
+kept AS (SELECT DISTINCT year, quarter FROM typed ORDER BY year DESC, quarter DESC LIMIT 3)
+SELECT t.* FROM typed t JOIN kept USING (year, quarter)"""
