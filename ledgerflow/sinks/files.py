@@ -164,3 +164,36 @@ def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",", encoding
             .option("nullValue", NULL_SENTINEL).option("emptyValue", "")
             .option("enforceSchema", False).option("inferSchema", False)
             .csv(path))
+
+
+# ---------------------------------------------------------------- distributed CSV
+
+def _part_writer(folder: str, header: list[str], bom: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId()
+        count = 0
+        with _open_target(f"{folder}/part-{part:05d}.csv") as raw:
+            sink = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+            if bom:
+                sink.write(BOM)
+            sink.write(",".join(csv_field(h) for h in header) + "\n")
+            for line in csv_lines(batches):
+                sink.write(line)
+                count += 1
+            sink.close()
+        yield pa.RecordBatch.from_pydict({"rows": [count]})
+    return run
+
+
+def write_csv_parts(df: DataFrame, folder: str, header: list[str] | None = None, bom: bool = True) -> int:
+    """Write ``df`` as one CSV file per partition under ``folder``, each with
+    the byte-order mark and header, in parallel; returns rows written.
+
+    For exports whose size grows with the ledger; a retried task rewrites its
+    own part file.
+    """
+    ship_package(df.sparkSession)
+    header = list(header or df.columns)
+    result = df.mapInArrow(_part_writer(folder, header, bom), "rows bigint").collect()
+    return int(sum(r["rows"] for r in result))
