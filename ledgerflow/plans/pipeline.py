@@ -149,3 +149,11 @@ def expense_report(spark: SparkSession, folder: str) -> DataFrame:
     stats, _counts = run_expense_report(spark, tables.ledger_archives(spark, folder),
                                         tables.operator_registry(spark, folder), run_dir(spark, "expense_report"))
     return stats
+
+
+def expense_report_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole flow as one lazy plan, without side outputs: archives to
+    sorted statistics per operator name and state."""
+    registry = tables.operator_registry(spark, folder)
+    lines = ingest.ingest(tables.ledger_archives(spark, folder))
+    return ledger.expense_statistics(ledger.consolidate_lines(lines, registry), registry)

@@ -14,8 +14,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from ledgerflow.session import build_session  # noqa: E402
-
 
 def data_dir(scale: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -24,6 +22,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from ledgerflow.session import build_session
     scratch = tempfile.mkdtemp(prefix="ledgerflow-tests-")
     session = build_session("local[4]", 4, extra={"spark.checkpoint.dir": scratch})
     session.sparkContext.setCheckpointDir(scratch)
