@@ -22,7 +22,7 @@ def _col(c) -> Column:
 
 def last_segment(path) -> Column:
     """The file name: text after the last ``/``."""
-    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def period_from_path(path) -> Column:

@@ -28,7 +28,9 @@ def keyword_pattern(keywords: list[str] = CLAIMS_KEYWORDS) -> str:
 
 
 def is_ascii(c) -> Column:
-    return ~_col(c).rlike(r"[^\x00-\x7F]")
+    """True when every character is ASCII (one byte per character in UTF-8)."""
+    col = _col(c)
+    return F.octet_length(col) == F.length(col)
 
 
 def nfc(c) -> Column:
@@ -42,8 +44,8 @@ def contains_keyword(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
     """True when the NFC text contains a keyword, ignoring case; null never matches.
 
     NFC can only remove keyword matches (a combining mark after the last
-    letter composes with it), never create them, so the raw text is tested
-    first and the normalized text only for the non-ASCII candidates.
+    letter composes with it), never create them, so the raw text is matched
+    first and only non-ASCII matches are normalized and matched again.
     """
     col = _col(c)
     pattern = keyword_pattern(keywords)
