@@ -52,15 +52,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a fresh scratch
+    When the setting is absent in a local session (as in tests) a fresh scratch
     folder is created and registered as the checkpoint folder, so later calls
-    and ``DataFrame.checkpoint`` agree on it.
+    and ``DataFrame.checkpoint`` agree on it; on a cluster the setting is
+    required.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     local = tempfile.mkdtemp(prefix="ledgerflow-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
@@ -72,6 +75,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(path: str) -> bool:
+    """Whether ``path`` exists, for local paths and Arrow file-system URIs."""
+    if "://" in path and not path.startswith("file:"):
+        from pyarrow import fs
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+    return os.path.exists(local_path(path))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):
