@@ -7,7 +7,7 @@ large share of the rows is therefore reduced map-side before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import MONEY, divide_half_away, ratio_half_away
@@ -68,6 +68,16 @@ def growth_by_name(facts: DataFrame) -> DataFrame:
         F.when(eligible, growth).alias("growth_percent"))
 
 
+def rank_periods(totals: DataFrame, key: str = "legal_name") -> DataFrame:
+    """Number each key's quarters from the oldest (``rank_asc``) and from the
+    newest (``rank_desc``).  The window holds one key's quarters, a number
+    bounded by the calendar, so no task receives an unbounded partition."""
+    by_key = Window.partitionBy(key)
+    return (totals
+            .withColumn("rank_asc", F.row_number().over(by_key.orderBy("year", "quarter")))
+            .withColumn("rank_desc", F.row_number().over(by_key.orderBy(F.desc("year"), F.desc("quarter")))))
+
+
 def above_mean_facts(facts: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Fact rows whose amount is strictly above their quarter's exact mean.
 
