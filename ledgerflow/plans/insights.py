@@ -65,8 +65,8 @@ def operator_quarter_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_files(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Ledger files published more than ``late_after_days`` after the end of
-    their quarter: file, quarter, publication time, delay in days, lines and
-    claims closing total."""
+    their quarter: file, quarter, publication time, delay in days (counted on
+    UTC dates, whatever the session time zone), lines and claims closing total."""
     tagged = (lines.withColumn("_claim", contains_keyword("descricao"))
               .withColumn("period", F.regexp_extract(F.substring_index("source_file", "/", -1),
                                                      r"([1-4]T[0-9]{4})", 1)))
@@ -76,7 +76,8 @@ def late_files(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Data
                      F.coalesce(F.sum(F.when(F.col("_claim"), parse_comma_money("vl_saldo_final", MONEY))),
                                 F.lit(0)).cast(TOTAL).alias("claims_total")))
     quarter_end = F.last_day(F.make_date(label_year("period"), label_quarter("period") * 3, F.lit(1)))
-    delay = F.datediff(F.to_date("file_modified"), quarter_end)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("file_modified") / 86400).cast("int"))
+    delay = F.datediff(utc_day, quarter_end)
     return (per_file.withColumn("delay_days", delay)
             .where(F.col("delay_days") > late_after_days)
             .select("source_file", "period", "file_modified", "delay_days", "lines", "claims_total"))
