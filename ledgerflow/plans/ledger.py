@@ -25,6 +25,7 @@ from ledgerflow.operators.joins import bounded_broadcast, enrich_by_cnpj, identi
 from ledgerflow.operators.latest import keep_latest
 from ledgerflow.plans.sql_fragments import (DEDUP_REGISTRY_CTE, comma_money, half_away_div, normalized_cnpj,
                                             period_in_path, valid_cnpj)
+from ledgerflow.session import shared_dir
 
 
 def with_period(lines: DataFrame, path: str = "source_file") -> DataFrame:
@@ -90,6 +91,16 @@ def line_totals(claims: DataFrame) -> DataFrame:
                  F.sum(parse_comma_money("vl_saldo_final", MONEY)).alias("amount")))
 
 
+def consolidate_totals(totals: DataFrame, registry: DataFrame) -> DataFrame:
+    """Quarterly expenses per operator identity from per-id line totals
+    (``line_totals``): the totals are joined to the registry by id and summed
+    per ``(cnpj, legal_name, period, year)``."""
+    identified = identify_lines(totals, registry)
+    return (agg.consolidate(identified.select(
+                F.col("cnpj"), F.col("razao_social").alias("legal_name"), "period", "year", "amount"),
+                ["cnpj", "legal_name", "period", "year"], "amount", MONEY))
+
+
 def consolidate_lines(claims: DataFrame, registry: DataFrame) -> DataFrame:
     """Quarterly claims expenses per operator from tagged claims lines.
 
@@ -98,10 +109,7 @@ def consolidate_lines(claims: DataFrame, registry: DataFrame) -> DataFrame:
     instead, which repeats a duplicated registry id's sum exactly as it would
     repeat its lines.  Null keys form their own groups; all-null sums give 0.
     """
-    identified = identify_lines(line_totals(claims), registry)
-    return (agg.consolidate(identified.select(
-                F.col("cnpj"), F.col("razao_social").alias("legal_name"), "period", "year", "amount"),
-                ["cnpj", "legal_name", "period", "year"], "amount", MONEY))
+    return consolidate_totals(line_totals(claims), registry)
 
 
 def consolidated(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,15 +150,17 @@ def validated_consolidated(consolidated_rows: DataFrame) -> DataFrame:
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts after each stage of the ledger flow.
 
-    The stages share the per-id line totals; Spark reuses that exchange, so the
-    ledger is scanned once.
+    Every count derives from the per-``(registry id, quarter)`` line totals,
+    which are computed in one scan of the ledger and checkpointed to the
+    shared checkpoint folder (one row per operator and quarter).
     """
+    shared_dir(spark)
     registry = tables.operator_registry(spark, folder)
     claims = with_period(keep_claims(tables.ledger_lines(spark, folder)))
-    totals = line_totals(claims)
+    totals = line_totals(claims).checkpoint()
     ids = bounded_broadcast(registry.select("registro_operadora").distinct(), registry)
     unmatched = totals.join(ids, F.col("reg_ans") == F.col("registro_operadora"), "left_anti")
-    cons = consolidate_lines(claims, registry)
+    cons = consolidate_totals(totals, registry)
     valid = validated_consolidated(cons)
     keys = bounded_broadcast(registry.select(normalize_cnpj("cnpj").alias("_key"))
                              .where(F.col("_key").isNotNull()).distinct(), registry)
