@@ -4,7 +4,9 @@ deflated ZIP holding one named CSV member.
 Spark's CSV writer produces one part file per partition and cannot write a
 byte-order mark or a ZIP container, while these exports are single files by
 definition.  The rows are therefore streamed, in order, through one task that
-writes the file straight to shared storage - never through the driver.  The
+writes the file to shared storage - never through the driver.  Each task
+attempt writes under its own temporary name and renames the finished file into
+place, so a retried or speculative attempt never leaves a mixed file.  The
 exported tables are aggregates (one row per operator and quarter, or per
 operator and state), so their size is bounded by the number of operators and
 quarters, not by the ledger volume.
@@ -54,24 +56,47 @@ def csv_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
             yield ",".join(csv_field(v) for v in row) + "\n"
 
 
+def _filesystem(path: str):
+    """(Arrow file system or None for local paths, path inside it)."""
+    if "://" in path and not path.startswith("file:"):
+        from pyarrow import fs
+        return fs.FileSystem.from_uri(path)
+    return None, local_path(path)
+
+
 def _open_target(path: str):
     """Open ``path`` for writing: a local (or mounted) path, or any URI
     Arrow's file systems understand (``hdfs://``, ``s3://``, ...)."""
-    if "://" in path and not path.startswith("file:"):
-        from pyarrow import fs
-        filesystem, inner = fs.FileSystem.from_uri(path)
+    filesystem, inner = _filesystem(path)
+    if filesystem is not None:
         return filesystem.open_output_stream(inner)
-    target = local_path(path)
-    parent = os.path.dirname(target)
+    parent = os.path.dirname(inner)
     if parent:
         os.makedirs(parent, exist_ok=True)
-    return open(target, "wb")
+    return open(inner, "wb")
+
+
+def _publish(temporary: str, final: str) -> None:
+    """Move a finished file into place in one rename."""
+    filesystem, src = _filesystem(temporary)
+    _fs, dst = _filesystem(final)
+    if filesystem is not None:
+        filesystem.move(src, dst)
+    else:
+        os.replace(src, dst)
+
+
+def _attempt_path(path: str) -> str:
+    """A name of this task attempt's own, so concurrent attempts never share a file."""
+    from pyspark import TaskContext
+    return f"{path}.attempt-{TaskContext.get().taskAttemptId()}"
 
 
 def _writer(path: str, header: list[str], bom: bool, member: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = 0
-        with _open_target(path) as raw:
+        temporary = _attempt_path(path)
+        with _open_target(temporary) as raw:
             if member is None:
                 sink = io.TextIOWrapper(raw, encoding="utf-8", newline="")
                 container = None
@@ -88,6 +113,7 @@ def _writer(path: str, header: list[str], bom: bool, member: str | None):
             sink.close()
             if container is not None:
                 container.close()
+        _publish(temporary, path)
         yield pa.RecordBatch.from_pydict({"rows": [count]})
     return run
 
@@ -173,7 +199,9 @@ def _part_writer(folder: str, header: list[str], bom: bool):
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
         count = 0
-        with _open_target(f"{folder}/part-{part:05d}.csv") as raw:
+        final = f"{folder}/part-{part:05d}.csv"
+        temporary = _attempt_path(final)
+        with _open_target(temporary) as raw:
             sink = io.TextIOWrapper(raw, encoding="utf-8", newline="")
             if bom:
                 sink.write(BOM)
@@ -182,6 +210,7 @@ def _part_writer(folder: str, header: list[str], bom: bool):
                 sink.write(line)
                 count += 1
             sink.close()
+        _publish(temporary, final)
         yield pa.RecordBatch.from_pydict({"rows": [count]})
     return run
 
@@ -190,8 +219,8 @@ def write_csv_parts(df: DataFrame, folder: str, header: list[str] | None = None,
     """Write ``df`` as one CSV file per partition under ``folder``, each with
     the byte-order mark and header, in parallel; returns rows written.
 
-    For exports whose size grows with the ledger; a retried task rewrites its
-    own part file.
+    For exports whose size grows with the ledger; each attempt writes a
+    temporary file and renames it over its partition's part file.
     """
     ship_package(df.sparkSession)
     header = list(header or df.columns)
