@@ -85,11 +85,11 @@ def aggregate_by_operator_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identify_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Identified ledger lines, exported as CSV parts; unmatched lines counted."""
+    """Identified ledger lines, exported as a CSV folder; unmatched lines counted."""
     rows = ledger.identify_ledger_lines(spark, folder)
     out = run_dir(spark, "identify_ledger_lines")
     persisted = _persist(rows, f"{out}/identified")
-    files.write_csv_parts(persisted, f"{out}/csv", bom=False)
+    files.write_csv_folder(persisted, f"{out}/csv")
     _report("identified", {"unmatched": persisted.where(F.col("registro_operadora").isNull()).count()})
     return persisted
 
@@ -102,11 +102,11 @@ def ledger_expense_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
-    """Claims lines of every archive, written as BOM CSV parts and Parquet."""
+    """Claims lines of every archive, written as a BOM CSV folder and Parquet."""
     out = run_dir(spark, "ingest_ledgers")
     lines = _persist(ingest.ingest(tables.ledger_archives(spark, folder)).select(*ingest.LEDGER_OUTPUT),
                      f"{out}/lines")
-    files.write_csv_parts(lines, f"{out}/despesas_normalizadas", bom=True)
+    files.write_csv_folder(lines, f"{out}/despesas_normalizadas", bom=True)
     return lines
 
 
@@ -117,7 +117,7 @@ def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataF
     validated and enriched CSVs, and the statistics CSV and ZIP.
     """
     lines = _persist(ingest.ingest(archives).select(*ingest.LEDGER_OUTPUT), f"{out_dir}/lines")
-    files.write_csv_parts(lines, f"{out_dir}/despesas_normalizadas", bom=True)
+    files.write_csv_folder(lines, f"{out_dir}/despesas_normalizadas", bom=True)
     consolidated, _ = run_consolidation(spark, lines, registry, out_dir)
     valid = ledger.validated_consolidated(consolidated)
     files.write_csv_file(valid.select("cnpj", "legal_name", "period", "year", "amount"),

@@ -194,35 +194,22 @@ def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",", encoding
 
 # ---------------------------------------------------------------- distributed CSV
 
-def _part_writer(folder: str, header: list[str], bom: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        count = 0
-        final = f"{folder}/part-{part:05d}.csv"
-        temporary = _attempt_path(final)
-        with _open_target(temporary) as raw:
-            sink = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-            if bom:
-                sink.write(BOM)
-            sink.write(",".join(csv_field(h) for h in header) + "\n")
-            for line in csv_lines(batches):
-                sink.write(line)
-                count += 1
-            sink.close()
-        _publish(temporary, final)
-        yield pa.RecordBatch.from_pydict({"rows": [count]})
-    return run
-
-
-def write_csv_parts(df: DataFrame, folder: str, header: list[str] | None = None, bom: bool = True) -> int:
-    """Write ``df`` as one CSV file per partition under ``folder``, each with
-    the byte-order mark and header, in parallel; returns rows written.
-
-    For exports whose size grows with the ledger; each attempt writes a
-    temporary file and renames it over its partition's part file.
+def write_csv_folder(df: DataFrame, folder: str, header: list[str] | None = None, bom: bool = False) -> None:
+    """Write ``df`` with Spark's CSV writer as a folder of part files, each
+    with a header, in parallel and without Python.
+
+    For exports whose size grows with the ledger.  Text is written unchanged
+    (no trimming), null as an empty field, an empty string as ``""``, and
+    fields holding a comma, quote or line break are quoted with doubled
+    quotes.  With ``bom`` every part file starts with the byte-order mark:
+    it is written as the first character of the header line.
     """
-    ship_package(df.sparkSession)
-    header = list(header or df.columns)
-    result = df.mapInArrow(_part_writer(folder, header, bom), "rows bigint").collect()
-    return int(sum(r["rows"] for r in result))
+    names = list(header or df.columns)
+    if bom:
+        names[0] = BOM + names[0]
+    out = df.toDF(*names)
+    (out.write.mode("overwrite").option("header", True).option("sep", ",").option("encoding", "UTF-8")
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", "").option("emptyValue", '""')
+     .csv(folder))
