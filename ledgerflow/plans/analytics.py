@@ -64,7 +64,7 @@ def above_average_latest_quarters(spark: SparkSession, folder: str, n: int = 3)
     return agg.count_names_above(keep_latest(facts(spark, folder), n), 2)
 
 
-# Reference SQL (DuckDB, input tables as views) stating each query's result.
+# Oracle SQL (DuckDB, input tables as views) stating each query's result.
 
 OPERATOR_QUARTER_TOTALS_SQL = f"""WITH {FACTS_CTE}
 SELECT legal_name, year, quarter, CAST(sum(amount) AS DECIMAL(25,2)) AS total,

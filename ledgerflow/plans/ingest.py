@@ -70,7 +70,7 @@ def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(tables.ledger_archives(spark, folder)).select(*LEDGER_OUTPUT)
 
 
-# Reference SQL (DuckDB, input tables as views).
+# Oracle SQL (DuckDB, input tables as views).
 
 SCAN_ARCHIVES_SQL = "SELECT path, length, modification_time FROM ledger_archives WHERE suffix(path, '.zip')"
 

@@ -88,7 +88,7 @@ def late_republications(spark: SparkSession, folder: str, late_after_days: int =
     return late_files(tables.ledger_lines(spark, folder), late_after_days)
 
 
-# Reference SQL (DuckDB, input tables as views).
+# Oracle SQL (DuckDB, input tables as views).
 
 CLAIMS_BY_ACCOUNT_SQL = f"""WITH claims AS (
   SELECT *, {period_in_path('source_file')} AS period FROM ledger_lines

@@ -188,7 +188,7 @@ def ledger_expense_report(spark: SparkSession, folder: str) -> DataFrame:
     return expense_statistics(consolidated(spark, folder), tables.operator_registry(spark, folder))
 
 
-# Reference SQL (DuckDB, input tables as views).
+# Oracle SQL (DuckDB, input tables as views).
 
 _KEYWORD = "regexp_matches(nfc_normalize(descricao), '(?i)(evento|sinistro)')"
 

@@ -81,7 +81,7 @@ def operator_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return violation_counts(operator_load_candidates(tables.operator_registry(spark, folder)), operator_rules())
 
 
-# Reference SQL (DuckDB, input tables as views).
+# Oracle SQL (DuckDB, input tables as views).
 
 NORMALIZE_REGISTRY_TEXT_SQL = "SELECT " + ", ".join(
     f"nfc_normalize({c}) AS {c}" for c in tables.REGISTRY_COLUMNS) + " FROM operator_registry"

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the oracle SQL of the queries.
 
-The reference SQL states what a query returns, independently of the Spark
+The oracle SQL states what a query returns, independently of the Spark
 plan, and runs in DuckDB over the input tables registered as views under
 their names.  Rounding is done on integer cents so both engines agree exactly.
 """

@@ -1,4 +1,4 @@
-"""Analytical queries against their reference SQL on the sample tables."""
+"""Analytical queries against their oracle SQL on the sample tables."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
-def test_matches_reference_sql(spark, request, scale, query, sql, ordered):
+def test_matches_oracle_sql(spark, request, scale, query, sql, ordered):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql, ordered)
 

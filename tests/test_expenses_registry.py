@@ -1,4 +1,4 @@
-"""Expense validation, enrichment, statistics and registry jobs against reference SQL."""
+"""Expense validation, enrichment, statistics and registry jobs against oracle SQL."""
 
 from __future__ import annotations
 
@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
-def test_matches_reference_sql(spark, request, scale, query, sql, ordered):
+def test_matches_oracle_sql(spark, request, scale, query, sql, ordered):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql, ordered)

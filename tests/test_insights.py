@@ -1,4 +1,4 @@
-"""Account, series and late-file views against reference SQL."""
+"""Account, series and late-file views against oracle SQL."""
 
 from __future__ import annotations
 
@@ -16,6 +16,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
-def test_matches_reference_sql(spark, request, scale, query, sql):
+def test_matches_oracle_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql)

@@ -1,4 +1,4 @@
-"""Listing-page jobs and archive selection against reference SQL, plus edge cases."""
+"""Listing-page jobs and archive selection against oracle SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
-def test_matches_reference_sql(spark, request, scale, query, sql):
+def test_matches_oracle_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql)
 
