@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import local_path, ship_package
 
-BOM = "﻿"
+BOM = "\ufeff"
 # Text no field holds: set as the reader's null marker, it leaves bare empty
 # fields null while a quoted empty field reads as ''.
 NULL_SENTINEL = "\u0000<null>\u0000"

@@ -171,3 +171,75 @@ def test_ingest_matches_brute_force(spark, request, scale):
         want.update(brute_force_lines(content, path))
     got = Counter((r["period"], tuple(r[c] for c in KNOWN)) for r in I.ingest_ledgers(spark, folder).collect())
     assert got == want
+
+
+def brute_force_member(content: bytes):
+    """(member, kind, size, encoding or None, header line or None, raw header cells)."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    info = next(i for i in book.infolist() if i.filename.lower().endswith((".csv", ".txt", ".xlsx")))
+    data = book.read(info)
+    if info.filename.lower().endswith(".xlsx"):
+        from xml.etree import ElementTree as ET
+        inner = zipfile.ZipFile(io.BytesIO(data))
+        ns = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+        sheet = ET.fromstring(inner.read("xl/worksheets/sheet1.xml"))
+        first = sheet.find(f"{ns}sheetData/{ns}row")
+        cells = ["".join(t.text or "" for t in c.iter(f"{ns}t")) if c.get("t") == "inlineStr"
+                 else c.find(f"{ns}v").text for c in first.iter(f"{ns}c")]
+        return info.filename, "sheet", info.file_size, None, None, cells
+    if data.startswith(b"\xef\xbb\xbf"):
+        encoding = "utf-8-sig"
+    else:
+        try:
+            data.decode("utf-8")
+            encoding = "utf-8"
+        except UnicodeDecodeError:
+            encoding = "latin-1"
+    try:
+        text = data.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = data.decode("latin-1")
+    header = text.split("\n", 1)[0].rstrip("\r")
+    return info.filename, "text", info.file_size, encoding, header, next(csv.reader([header], delimiter=";"))
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_member_metadata_matches_brute_force(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    con = duckdb.connect()
+    want = {p: brute_force_member(c) for p, c in
+            con.execute(f"SELECT path, content FROM '{folder}/ledger_archives.parquet'").fetchall()}
+    members = {r["path"]: r for r in I.zip_first_member(spark, folder).collect()}
+    encodings = {r["path"]: r for r in I.csv_encoding_fallback(spark, folder).collect()}
+    drift = {}
+    for r in I.header_drift_report(spark, folder).collect():
+        drift.setdefault(r["path"], []).append((r["position"], r["raw"], r["normalized"], r["is_description"]))
+    assert set(members) == set(want)
+    for path, (member, kind, size, encoding, header, raw) in want.items():
+        assert (members[path]["member"], members[path]["kind"], members[path]["member_bytes"]) == (member, kind, size)
+        if kind == "text":
+            assert (encodings[path]["encoding"], encodings[path]["header"]) == (encoding, header)
+        else:
+            assert path not in encodings
+        names = [normalize_header(h) for h in raw]
+        desc = next(i for i, n in enumerate(names) if any(k in n for k in ("descricao", "ds_", "dsconta")))
+        assert sorted(drift[path]) == [(i + 1, raw[i], names[i], i == desc) for i in range(len(raw))]
+
+
+@pytest.mark.parametrize("scale", ["medium"])
+def test_sheet_cells_match_brute_force(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    con = duckdb.connect()
+    want = Counter()
+    for path, content in con.execute(f"SELECT path, content FROM '{folder}/ledger_archives.parquet'").fetchall():
+        book = zipfile.ZipFile(io.BytesIO(content))
+        info = next(i for i in book.infolist() if i.filename.lower().endswith((".csv", ".txt", ".xlsx")))
+        if not info.filename.lower().endswith(".xlsx"):
+            continue
+        rows = list(xlsx.iter_rows(book.read(info)))
+        (header_row, header), data = rows[0], rows[1:]
+        for number, cells in data:
+            for col, value in cells.items():
+                want[(path, number - header_row, header.get(col), value)] += 1
+    got = Counter((r["path"], r["row"], r["header"], r["value"]) for r in I.xlsx_ingest(spark, folder).collect())
+    assert got == want and sum(want.values()) > 0
