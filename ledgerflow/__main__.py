@@ -64,6 +64,7 @@ JOBS = {
     "claims_by_account": insights.claims_by_account,
     "operator_quarter_series": insights.operator_quarter_series,
     "late_republications": insights.late_republications,
+    "operator_share_by_state": insights.operator_share_by_state,
 }
 
 

@@ -1,5 +1,6 @@
 """Further views of the expense data: claims by account code, each operator's
-quarterly series, and ledger files republished late.
+quarterly series, ledger files republished late, and operators' shares of
+their state's expenses.
 
 All three are grouped aggregations (two-phase, so a hot operator or account is
 reduced map-side); the series uses a window only over one name's quarters,
@@ -17,8 +18,9 @@ from ledgerflow.functions.periods import label_quarter, label_year, ordinal
 from ledgerflow.functions.text import contains_keyword
 from ledgerflow.operators.filters import claims_lines
 from ledgerflow.operators.staging import staging_facts
+from ledgerflow.plans import expenses
 from ledgerflow.plans.ledger import with_period
-from ledgerflow.plans.sql_fragments import FACTS_CTE, comma_money, period_in_path
+from ledgerflow.plans.sql_fragments import ENRICHED_CTE, FACTS_CTE, comma_money, period_in_path
 
 LATE_AFTER_DAYS = 90
 
@@ -88,6 +90,30 @@ def late_republications(spark: SparkSession, folder: str, late_after_days: int =
     return late_files(tables.ledger_lines(spark, folder), late_after_days)
 
 
+def state_shares(enriched: DataFrame) -> DataFrame:
+    """Per state, quarter and legal name: the name's total, the state's total
+    for the quarter and the share in percent (half away from zero, two places).
+
+    State totals have one row per state and quarter, so they are broadcast and
+    joined back; no window holds a whole state.
+    """
+    keyed = (enriched.where(F.col("state").isNotNull() & F.col("razao_social").isNotNull())
+             .withColumn("year", label_year("trimestre")).withColumn("quarter", label_quarter("trimestre"))
+             .where(F.col("year").isNotNull() & F.col("quarter").isNotNull()))
+    per_name = keyed.groupBy("state", "year", "quarter", F.col("razao_social").alias("legal_name")).agg(
+        F.sum("amount").alias("total"))
+    per_state = F.broadcast(per_name.groupBy("state", "year", "quarter").agg(F.sum("total").alias("state_total")))
+    return (per_name.join(per_state, ["state", "year", "quarter"])
+            .select("state", "year", "quarter", "legal_name", "total", "state_total",
+                    ratio_half_away(F.col("total") * 100, F.col("state_total"), 2, "decimal(7,2)")
+                    .alias("share_percent")))
+
+
+def operator_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operator's share of its state's validated claims expense per quarter."""
+    return state_shares(expenses.enrich_by_cnpj(spark, folder))
+
+
 # Oracle SQL (DuckDB, input tables as views).
 
 CLAIMS_BY_ACCOUNT_SQL = f"""WITH claims AS (
@@ -123,3 +149,18 @@ SELECT source_file, period, file_modified,
 FROM per_file
 WHERE date_diff('day', last_day(make_date(CAST(substr(period, 3, 4) AS INTEGER), CAST(substr(period, 1, 1) AS INTEGER) * 3, 1)),
                 CAST(file_modified AS DATE)) > 90"""
+
+OPERATOR_SHARE_BY_STATE_SQL = f"""WITH {ENRICHED_CTE},
+per_name AS (
+  SELECT state, CAST(substr(trimestre, 3, 4) AS INTEGER) AS year, CAST(substr(trimestre, 1, 1) AS INTEGER) AS quarter,
+         razao_social AS legal_name, sum(amount) AS total
+  FROM enriched
+  WHERE state IS NOT NULL AND razao_social IS NOT NULL
+    AND TRY_CAST(substr(trimestre, 3, 4) AS INTEGER) IS NOT NULL AND TRY_CAST(substr(trimestre, 1, 1) AS INTEGER) IS NOT NULL
+  GROUP BY ALL),
+per_state AS (SELECT state, year, quarter, sum(total) AS state_total FROM per_name GROUP BY ALL)
+SELECT n.state, n.year, n.quarter, n.legal_name, CAST(n.total AS DECIMAL(25,2)) AS total,
+       CAST(s.state_total AS DECIMAL(35,2)) AS state_total,
+       CAST(CAST(sign(n.total) * ((2 * abs(CAST(n.total * 1000000 AS HUGEINT)) + CAST(s.state_total * 100 AS HUGEINT))
+            // (2 * CAST(s.state_total * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(7,2)) AS share_percent
+FROM per_name n JOIN per_state s USING (state, year, quarter)"""

@@ -11,6 +11,7 @@ CASES = [
     (N.claims_by_account, N.CLAIMS_BY_ACCOUNT_SQL),
     (N.operator_quarter_series, N.OPERATOR_QUARTER_SERIES_SQL),
     (N.late_republications, N.LATE_REPUBLICATIONS_SQL),
+    (N.operator_share_by_state, N.OPERATOR_SHARE_BY_STATE_SQL),
 ]
 
 
