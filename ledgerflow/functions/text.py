@@ -54,8 +54,10 @@ def contains_keyword(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
 
 
 def has_visible_char(c) -> Column:
-    """True when the text has a character that is not Unicode whitespace."""
-    return F.coalesce(_col(c).rlike(r"(?U)\S"), F.lit(False))
+    """True when the text has a character that is not whitespace: Unicode
+    white space plus the ASCII separators U+001C-U+001F, the characters a
+    ``str.strip()`` removes."""
+    return F.coalesce(_col(c).rlike(r"(?U)[^\s\x1c-\x1f]"), F.lit(False))
 
 
 def normalize_header(name: str) -> str:
