@@ -61,12 +61,20 @@ def typed_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_lines(lines: DataFrame, n: int = 3) -> DataFrame:
-    """Lines of the ``n`` newest periods present; lines without a period drop."""
+    """Lines of the ``n`` newest periods present; lines without a period drop.
+
+    The period depends only on the file name, so the newest periods are found
+    from the distinct file names (one small aggregation over one column) and
+    lines are then kept by a join on the kept files, which are broadcast once
+    a count proves them few.
+    """
     period = period_from_path("source_file")
-    tagged = (lines.withColumn("period", period)
-              .withColumn("_year", label_year(period))
-              .withColumn("_quarter", label_quarter(period)))
-    return keep_latest(tagged, n, "_year", "_quarter").drop("_year", "_quarter")
+    files = (lines.select("source_file").distinct()
+             .withColumn("period", period)
+             .withColumn("_year", label_year(period))
+             .withColumn("_quarter", label_quarter(period)))
+    kept = keep_latest(files, n, "_year", "_quarter").select("source_file", "period")
+    return lines.join(bounded_broadcast(kept), "source_file").select(*lines.columns, "period")
 
 
 def latest_quarter_lines(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
