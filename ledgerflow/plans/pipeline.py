@@ -59,8 +59,7 @@ def validated_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Validated staged expenses, exported as a BOM CSV and counted."""
     rows = expenses.validated_expenses(spark, folder)
     out = run_dir(spark, "validated_expenses")
-    written = files.write_csv_file(rows, f"{out}/despesas_validadas.csv",
-                                   exports.CONSOLIDATED_HEADER[:4] + ["ValorDespesas"])
+    written = files.write_csv_file(rows, f"{out}/despesas_validadas.csv", exports.CONSOLIDATED_HEADER)
     _report("validated", {"validated": written})
     return rows
 
@@ -113,8 +112,9 @@ def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
 def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataFrame, out_dir: str):
     """The whole flow from archives and registry; returns (statistics, counts).
 
-    Writes the normalized ledger (CSV parts), the consolidated ZIP, the
-    validated and enriched CSVs, and the statistics CSV and ZIP.
+    Writes the normalized ledger (a CSV folder with byte-order marks), the
+    consolidated ZIP, the validated and enriched CSVs, and the statistics CSV
+    and ZIP; logs the row count of every stage.
     """
     lines = _persist(ingest.ingest(archives).select(*ingest.LEDGER_OUTPUT), f"{out_dir}/lines")
     files.write_csv_folder(lines, f"{out_dir}/despesas_normalizadas", bom=True)
@@ -122,9 +122,9 @@ def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataF
     valid = ledger.validated_consolidated(consolidated)
     files.write_csv_file(valid.select("cnpj", "legal_name", "period", "year", "amount"),
                          f"{out_dir}/despesas_validadas.csv", exports.CONSOLIDATED_HEADER)
-    enriched = _persist(join_registry(valid.withColumn("_key", normalize_cnpj("cnpj")),
-                                               dedup_registry_by_cnpj(registry), registry, "_key")
-                        .drop("_key"), f"{out_dir}/enriched")
+    keyed = valid.withColumn("_key", normalize_cnpj("cnpj"))
+    enriched = _persist(join_registry(keyed, dedup_registry_by_cnpj(registry), registry, "_key").drop("_key"),
+                        f"{out_dir}/enriched")
     files.write_csv_file(enriched.select("cnpj", "legal_name", "period", "year", "amount",
                                          "registry_id", "modality", "state"),
                          f"{out_dir}/despesas_enriquecidas.csv", ENRICHED_HEADER)
