@@ -145,10 +145,10 @@ per_file AS (
   FROM tagged WHERE period <> '' GROUP BY source_file, period, file_modified)
 SELECT source_file, period, file_modified,
        date_diff('day', last_day(make_date(CAST(substr(period, 3, 4) AS INTEGER), CAST(substr(period, 1, 1) AS INTEGER) * 3, 1)),
-                 CAST(file_modified AS DATE)) AS delay_days, lines, claims_total
+                 CAST(timezone('UTC', file_modified) AS DATE)) AS delay_days, lines, claims_total
 FROM per_file
 WHERE date_diff('day', last_day(make_date(CAST(substr(period, 3, 4) AS INTEGER), CAST(substr(period, 1, 1) AS INTEGER) * 3, 1)),
-                CAST(file_modified AS DATE)) > 90"""
+                CAST(timezone('UTC', file_modified) AS DATE)) > 90"""
 
 OPERATOR_SHARE_BY_STATE_SQL = f"""WITH {ENRICHED_CTE},
 per_name AS (
