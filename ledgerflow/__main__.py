@@ -65,6 +65,7 @@ JOBS = {
     "operator_quarter_series": insights.operator_quarter_series,
     "late_republications": insights.late_republications,
     "operator_share_by_state": insights.operator_share_by_state,
+    "claims_growth_by_state": insights.claims_growth_by_state,
 }
 
 

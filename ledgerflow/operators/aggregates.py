@@ -40,18 +40,18 @@ def period_means(facts: DataFrame) -> DataFrame:
             .withColumn("mean", divide_half_away("total", "facts")))
 
 
-def growth_by_name(facts: DataFrame) -> DataFrame:
-    """Per legal name: first and last quarterly totals and the growth percent.
+def growth_by(facts: DataFrame, key: str = "legal_name") -> DataFrame:
+    """Per ``key``: first and last quarterly totals and the growth percent.
 
     The first and last totals come from ``min_by``/``max_by`` over the quarter
     ordinal of the per-quarter totals, so no self-join or window is needed.
     ``growth_percent`` is ``(last - first) / first * 100`` rounded half away
     from zero to two places, null unless ``first > 0`` and ``first != last``.
     """
-    totals = (facts.groupBy("legal_name", "year", "quarter")
+    totals = (facts.groupBy(key, "year", "quarter")
               .agg(F.sum("amount").alias("total"))
               .withColumn("_ord", ordinal("year", "quarter")))
-    per_name = totals.groupBy("legal_name").agg(
+    per_key = totals.groupBy(key).agg(
         F.min("_ord").alias("_first_ord"),
         F.max("_ord").alias("_last_ord"),
         F.min_by("total", "_ord").alias("first_total"),
@@ -60,14 +60,19 @@ def growth_by_name(facts: DataFrame) -> DataFrame:
     eligible = (F.col("first_total") > 0) & (F.col("first_total") != F.col("last_total"))
     growth = ratio_half_away((F.col("last_total") - F.col("first_total")) * 100,
                              F.col("first_total"), 2, "decimal(18,2)")
-    return per_name.select(
-        "legal_name",
+    return per_key.select(
+        key,
         label(F.floor(F.col("_first_ord") / 4), F.col("_first_ord") % 4 + 1).alias("first_period"),
         label(F.floor(F.col("_last_ord") / 4), F.col("_last_ord") % 4 + 1).alias("last_period"),
         "first_total", "last_total", "quarters",
         F.when(eligible, growth).alias("growth_percent"))
 
 
+def growth_by_name(facts: DataFrame) -> DataFrame:
+    """Growth between each legal name's own first and last quarters."""
+    return growth_by(facts, "legal_name")
+
+
 def rank_periods(totals: DataFrame, key: str = "legal_name") -> DataFrame:
     """Number each key's quarters from the oldest (``rank_asc``) and from the
     newest (``rank_desc``).  The window holds one key's quarters, a number

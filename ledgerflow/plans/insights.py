@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow import tables
 from ledgerflow.functions.money import MONEY, TOTAL, parse_comma_money, ratio_half_away
-from ledgerflow.functions.periods import label_quarter, label_year, ordinal
+from ledgerflow.functions.periods import is_exact_label, label_quarter, label_year, ordinal
 from ledgerflow.functions.text import contains_keyword
+from ledgerflow.operators import aggregates as agg
 from ledgerflow.operators.filters import claims_lines
 from ledgerflow.operators.staging import staging_facts
 from ledgerflow.plans import expenses
@@ -93,13 +94,14 @@ def late_republications(spark: SparkSession, folder: str, late_after_days: int =
 def state_shares(enriched: DataFrame) -> DataFrame:
     """Per state, quarter and legal name: the name's total, the state's total
     for the quarter and the share in percent (half away from zero, two places).
+    Rows whose period label is not well formed (such as ``5T2025``) are left out.
 
     State totals have one row per state and quarter, so they are broadcast and
     joined back; no window holds a whole state.
     """
-    keyed = (enriched.where(F.col("state").isNotNull() & F.col("razao_social").isNotNull())
-             .withColumn("year", label_year("trimestre")).withColumn("quarter", label_quarter("trimestre"))
-             .where(F.col("year").isNotNull() & F.col("quarter").isNotNull()))
+    keyed = (enriched.where(F.col("state").isNotNull() & F.col("razao_social").isNotNull()
+                            & is_exact_label("trimestre"))
+             .withColumn("year", label_year("trimestre")).withColumn("quarter", label_quarter("trimestre")))
     per_name = keyed.groupBy("state", "year", "quarter", F.col("razao_social").alias("legal_name")).agg(
         F.sum("amount").alias("total"))
     per_state = F.broadcast(per_name.groupBy("state", "year", "quarter").agg(F.sum("total").alias("state_total")))
@@ -114,6 +116,21 @@ def operator_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return state_shares(expenses.enrich_by_cnpj(spark, folder))
 
 
+def state_growth(enriched: DataFrame) -> DataFrame:
+    """Per state: its first and last quarters' validated totals and the growth
+    percent, as the per-name growth does for legal names; only well-formed
+    period labels count."""
+    facts = (enriched.where(F.col("state").isNotNull() & is_exact_label("trimestre"))
+             .select("state", label_year("trimestre").alias("year"), label_quarter("trimestre").alias("quarter"),
+                     "amount"))
+    return agg.growth_by(facts, "state")
+
+
+def claims_growth_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of each state's validated claims expense between its first and last quarters."""
+    return state_growth(expenses.enrich_by_cnpj(spark, folder))
+
+
 # Oracle SQL (DuckDB, input tables as views).
 
 CLAIMS_BY_ACCOUNT_SQL = f"""WITH claims AS (
@@ -155,8 +172,7 @@ per_name AS (
   SELECT state, CAST(substr(trimestre, 3, 4) AS INTEGER) AS year, CAST(substr(trimestre, 1, 1) AS INTEGER) AS quarter,
          razao_social AS legal_name, sum(amount) AS total
   FROM enriched
-  WHERE state IS NOT NULL AND razao_social IS NOT NULL
-    AND TRY_CAST(substr(trimestre, 3, 4) AS INTEGER) IS NOT NULL AND TRY_CAST(substr(trimestre, 1, 1) AS INTEGER) IS NOT NULL
+  WHERE state IS NOT NULL AND razao_social IS NOT NULL AND regexp_full_match(trimestre, '[1-4]T[0-9]{{4}}')
   GROUP BY ALL),
 per_state AS (SELECT state, year, quarter, sum(total) AS state_total FROM per_name GROUP BY ALL)
 SELECT n.state, n.year, n.quarter, n.legal_name, CAST(n.total AS DECIMAL(25,2)) AS total,
@@ -164,3 +180,23 @@ SELECT n.state, n.year, n.quarter, n.legal_name, CAST(n.total AS DECIMAL(25,2))
        CAST(CAST(sign(n.total) * ((2 * abs(CAST(n.total * 1000000 AS HUGEINT)) + CAST(s.state_total * 100 AS HUGEINT))
             // (2 * CAST(s.state_total * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(7,2)) AS share_percent
 FROM per_name n JOIN per_state s USING (state, year, quarter)"""
+
+CLAIMS_GROWTH_BY_STATE_SQL = f"""WITH {ENRICHED_CTE},
+base AS (
+  SELECT state, TRY_CAST(substr(trimestre, 3, 4) AS INTEGER) AS year, TRY_CAST(substr(trimestre, 1, 1) AS INTEGER) AS quarter,
+         sum(amount) AS total
+  FROM enriched
+  WHERE state IS NOT NULL AND regexp_full_match(trimestre, '[1-4]T[0-9]{{4}}')
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY year, quarter) AS rn_asc,
+         row_number() OVER (PARTITION BY state ORDER BY year DESC, quarter DESC) AS rn_desc,
+         count(*) OVER (PARTITION BY state) AS quarters
+  FROM base)
+SELECT a.state, CAST(a.quarter AS VARCHAR) || 'T' || CAST(a.year AS VARCHAR) AS first_period,
+       CAST(b.quarter AS VARCHAR) || 'T' || CAST(b.year AS VARCHAR) AS last_period,
+       CAST(a.total AS DECIMAL(25,2)) AS first_total, CAST(b.total AS DECIMAL(25,2)) AS last_total, a.quarters,
+       CASE WHEN a.total > 0 AND a.total <> b.total THEN CAST(CAST(sign(b.total - a.total)
+            * ((2 * abs(CAST((b.total - a.total) * 1000000 AS HUGEINT)) + CAST(a.total * 100 AS HUGEINT))
+               // (2 * CAST(a.total * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END AS growth_percent
+FROM ranked a JOIN ranked b ON a.state = b.state AND a.rn_asc = 1 AND b.rn_desc = 1"""
