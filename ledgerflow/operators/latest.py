@@ -31,4 +31,4 @@ def keep_latest(df: DataFrame, n: int = LATEST_QUARTERS,
     The kept-period table has at most ``n`` rows, so broadcasting it is safe.
     """
     keep = F.broadcast(latest_periods(df, n, year, quarter))
-    return df.join(keep, [year, quarter], "left_semi")
+    return df.join(keep, [year, quarter], "left_semi").select(*df.columns)
