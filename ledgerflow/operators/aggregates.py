@@ -87,8 +87,9 @@ def above_mean_facts(facts: DataFrame, means: DataFrame | None = None) -> DataFr
     """Fact rows whose amount is strictly above their quarter's exact mean.
 
     ``amount > total / facts`` is evaluated as ``amount * facts > total`` so
-    the mean is never rounded.  The means table has one row per quarter, so it
-    is broadcast.
+    the mean is never rounded.  The means table has one row per quarter of a
+    well-formed label (one quarter digit, four year digits), so it holds at
+    most 40,000 rows whatever the data, and is broadcast.
     """
     if means is None:
         means = facts.groupBy("year", "quarter").agg(

@@ -96,15 +96,17 @@ def state_shares(enriched: DataFrame) -> DataFrame:
     for the quarter and the share in percent (half away from zero, two places).
     Rows whose period label is not well formed (such as ``5T2025``) are left out.
 
-    State totals have one row per state and quarter, so they are broadcast and
-    joined back; no window holds a whole state.
+    State totals are joined back rather than computed with a window, so no
+    task holds a whole state.  The state text is not a bounded vocabulary, so
+    the join is left to adaptive execution, which broadcasts the totals only
+    when their measured size is small.
     """
     keyed = (enriched.where(F.col("state").isNotNull() & F.col("razao_social").isNotNull()
                             & is_exact_label("trimestre"))
              .withColumn("year", label_year("trimestre")).withColumn("quarter", label_quarter("trimestre")))
     per_name = keyed.groupBy("state", "year", "quarter", F.col("razao_social").alias("legal_name")).agg(
         F.sum("amount").alias("total"))
-    per_state = F.broadcast(per_name.groupBy("state", "year", "quarter").agg(F.sum("total").alias("state_total")))
+    per_state = per_name.groupBy("state", "year", "quarter").agg(F.sum("total").alias("state_total"))
     return (per_name.join(per_state, ["state", "year", "quarter"])
             .select("state", "year", "quarter", "legal_name", "total", "state_total",
                     ratio_half_away(F.col("total") * 100, F.col("state_total"), 2, "decimal(7,2)")
