@@ -1,9 +1,9 @@
 """Joins of ledger data to the operator registry.
 
 The registry is a dimension: it is broadcast only after a row count proves it
-small (``bounded_broadcast``); past the bound the join stays a shuffle join,
-which adaptive execution may still turn into a broadcast from measured sizes
-or split where one registry id is hot.
+small (``bounded_broadcast``); past the bound the line-level join is salted so
+that one hot registry id is spread over many tasks, and adaptive execution may
+still turn any shuffle join into a broadcast from measured sizes.
 """
 
 from __future__ import annotations
@@ -39,18 +39,41 @@ def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
     return F.broadcast(df) if has_at_most(probe, max_rows) else df
 
 
+# Salts used when a registry join cannot be broadcast: the hot key's lines
+# are spread over this many tasks, and each registry row is copied as often.
+JOIN_SALTS = 32
+
+
+def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                     salts: int = JOIN_SALTS) -> DataFrame:
+    """Left equi-join that splits hot keys of ``big`` over ``salts`` tasks.
+
+    Every ``big`` row gets a salt from a hash of its own values (stable across
+    task retries); every ``small`` row is copied once per salt.  Each ``big``
+    row therefore meets all its matches in exactly one salt, so the result
+    equals the plain left join, while one key holding a large share of
+    ``big`` is spread over ``salts`` shuffle partitions.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    condition = (F.col(big_key) == F.col(small_key)) & (salted_big["_salt"] == copies["_salt"])
+    return salted_big.join(copies, condition, "left").drop(salted_big["_salt"]).drop(copies["_salt"])
+
+
 def identify_lines(lines: DataFrame, registry: DataFrame,
                    id_column: str = "reg_ans", broadcast: bool = True) -> DataFrame:
     """Left join ledger lines to the registry on the registry id as exact text.
 
     Adds ``registro_operadora``, ``cnpj`` and ``razao_social``.  A repeated
     registry id repeats its lines; a null id matches nothing; unmatched lines
-    keep null identity.
+    keep null identity.  The registry projection is broadcast when a count
+    proves it small; otherwise the join is salted so that a hot registry id
+    does not land in one task.
     """
     ids = registry.select("registro_operadora", "cnpj", "razao_social")
-    if broadcast:
-        ids = bounded_broadcast(ids, registry)
-    return lines.join(ids, F.col(id_column) == F.col("registro_operadora"), "left")
+    if broadcast and has_at_most(registry, BROADCAST_ROW_LIMIT):
+        return lines.join(F.broadcast(ids), F.col(id_column) == F.col("registro_operadora"), "left")
+    return salted_left_join(lines, ids, id_column, "registro_operadora")
 
 
 def registry_by_cnpj(registry: DataFrame) -> DataFrame:

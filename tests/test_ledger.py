@@ -24,3 +24,19 @@ CASES = [
 def test_matches_oracle_sql(spark, request, scale, query, sql, ordered):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql, ordered)
+
+
+def test_salted_join_equals_broadcast_join(spark, small):
+    from collections import Counter
+
+    from ledgerflow import tables
+    from ledgerflow.operators.joins import identify_lines, salted_left_join
+
+    lines = tables.ledger_lines(spark, small)
+    registry = tables.operator_registry(spark, small)
+    plain = identify_lines(lines, registry)
+    ids = registry.select("registro_operadora", "cnpj", "razao_social")
+    salted = salted_left_join(lines, ids, "reg_ans", "registro_operadora", salts=7)
+    assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
+    unbroadcast = identify_lines(lines, registry, broadcast=False)
+    assert unbroadcast.count() == plain.count()
