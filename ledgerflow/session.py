@@ -60,22 +60,24 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, from ``spark.checkpoint.dir``.
 
-    When the setting is absent in a local session (as in tests) a fresh scratch
-    folder is created and registered as the checkpoint folder, so later calls
-    and ``DataFrame.checkpoint`` agree on it; on a cluster the setting is
-    required.
+    The setting is static, so it is only read.  When it is absent in a local
+    session a fresh scratch folder is registered as the context's checkpoint
+    folder, so later calls and ``DataFrame.checkpoint`` agree on it; on a
+    cluster the setting is required.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    local = tempfile.mkdtemp(prefix="ledgerflow-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
