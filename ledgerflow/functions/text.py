@@ -40,17 +40,36 @@ def nfc(c) -> Column:
     return F.when(col.isNull(), F.lit(None).cast("string")).when(is_ascii(col), col).otherwise(composed)
 
 
-def contains_keyword(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
-    """True when the NFC text contains a keyword, ignoring case; null never matches.
+def keyword_candidate(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
+    """The raw text matches a keyword, ignoring case (never null).
 
-    NFC can only remove keyword matches (a combining mark after the last
-    letter composes with it), never create them, so the raw text is matched
-    first and only non-ASCII matches are normalized and matched again.
+    A necessary condition for a match of the NFC text: NFC can only remove
+    keyword matches (a combining mark after the last letter composes with it),
+    never create them.  Deterministic, so it stays in generated code.
     """
+    return F.coalesce(_col(c).rlike(keyword_pattern(keywords)), F.lit(False))
+
+
+def keyword_confirmed(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
+    """For a candidate, whether the match survives NFC: always for ASCII text,
+    otherwise the normalized text is matched again."""
     col = _col(c)
-    pattern = keyword_pattern(keywords)
-    candidate = col.rlike(pattern)
-    return F.coalesce(candidate & (is_ascii(col) | nfc(col).rlike(pattern)), F.lit(False))
+    return is_ascii(col) | nfc(col).rlike(keyword_pattern(keywords))
+
+
+def contains_keyword(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
+    """True when the NFC text contains a keyword, ignoring case; null never matches."""
+    return F.coalesce(keyword_candidate(c, keywords) & keyword_confirmed(c, keywords), F.lit(False))
+
+
+def keyword_filter(df, column: str, keywords: list[str] = CLAIMS_KEYWORDS):
+    """Rows whose ``column`` contains a keyword in NFC, ignoring case.
+
+    Written as two filters: the candidate test runs in generated code over
+    every row, the normalization check (a reflective ICU call) only over
+    candidates.
+    """
+    return df.where(keyword_candidate(column, keywords)).where(keyword_confirmed(column, keywords))
 
 
 def has_visible_char(c) -> Column:

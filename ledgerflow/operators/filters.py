@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cnpj import is_valid_cnpj
-from ledgerflow.functions.text import CLAIMS_KEYWORDS, contains_keyword, has_visible_char
+from ledgerflow.functions.text import CLAIMS_KEYWORDS, has_visible_char, keyword_filter
 
 
 def claims_lines(lines: DataFrame, description: str = "descricao",
@@ -16,7 +16,7 @@ def claims_lines(lines: DataFrame, description: str = "descricao",
     ``subeventos`` matches; ``eventuais`` and ``sinistralidade`` do not; null
     and empty never match.
     """
-    return lines.where(contains_keyword(description, keywords))
+    return keyword_filter(lines, description, keywords)
 
 
 def passes_quality(name: str = "legal_name", amount: str = "amount", cnpj: str = "cnpj"):
