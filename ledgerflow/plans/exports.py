@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import tables
 from ledgerflow.plans import expenses, ledger
+from ledgerflow.plans.sql_fragments import AGGREGATED_CTE, CONSOLIDATED_CTE
 from ledgerflow.session import run_dir
 from ledgerflow.sinks import files
-from ledgerflow.sources.text_files import missing_tokens_to_null, read_by_header
+from ledgerflow.sources.text_files import MISSING_TOKENS, missing_tokens_to_null, read_by_header
 
 # Export headers of the consolidated and per-state statistics files.
 CONSOLIDATED_HEADER = ["CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas"]
@@ -50,3 +51,20 @@ def compressed_export(spark: SparkSession, folder: str, target: str | None = Non
 def csv_all_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Staged consolidated expenses as text, missing-value tokens as null."""
     return missing_tokens_to_null(tables.expense_staging(spark, folder))
+
+
+# Oracle SQL (DuckDB, input tables as views): the exported files read back as text.
+
+CSV_EXPORT_SQL = f"""WITH {AGGREGATED_CTE}
+SELECT legal_name AS RazaoSocial, state AS UF, CAST(total AS VARCHAR) AS TotalDespesas,
+       CAST(mean AS VARCHAR) AS MediaTrimestral, CAST(stddev AS VARCHAR) AS DesvioPadrao
+FROM aggregated"""
+
+COMPRESSED_EXPORT_SQL = f"""WITH {CONSOLIDATED_CTE}
+SELECT cnpj AS CNPJ, legal_name AS RazaoSocial, period AS Trimestre, year AS Ano,
+       CAST(amount AS VARCHAR) AS ValorDespesas
+FROM consolidated"""
+
+CSV_ALL_STRINGS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN (" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    + f") THEN NULL ELSE {c} END AS {c}" for c in tables.STAGING_COLUMNS) + " FROM expense_staging"

@@ -23,8 +23,9 @@ from ledgerflow.operators.filters import claims_lines as keep_claims
 from ledgerflow.operators.filters import quality_filter
 from ledgerflow.operators.joins import bounded_broadcast, enrich_by_cnpj, identify_lines
 from ledgerflow.operators.latest import keep_latest
-from ledgerflow.plans.sql_fragments import (DEDUP_REGISTRY_CTE, comma_money, half_away_div, normalized_cnpj,
-                                            period_in_path, valid_cnpj)
+from ledgerflow.plans.sql_fragments import (CLAIMS_CTE, CONSOLIDATED_CTE, DEDUP_REGISTRY_CTE, KEYWORD_MATCH,
+                                            comma_money, half_away_div, normalized_cnpj, period_in_path,
+                                            valid_cnpj)
 from ledgerflow.session import shared_dir
 
 
@@ -198,9 +199,7 @@ def ledger_expense_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Oracle SQL (DuckDB, input tables as views).
 
-_KEYWORD = "regexp_matches(nfc_normalize(descricao), '(?i)(evento|sinistro)')"
-
-CLAIMS_LINES_SQL = f"SELECT * FROM ledger_lines WHERE coalesce({_KEYWORD}, false)"
+CLAIMS_LINES_SQL = f"SELECT * FROM ledger_lines WHERE coalesce({KEYWORD_MATCH}, false)"
 
 TYPED_LEDGER_LINES_SQL = f"""SELECT source_file, reg_ans, cd_conta_contabil AS account,
   nfc_normalize(descricao) AS description, {comma_money('vl_saldo_inicial')} AS opening,
@@ -220,20 +219,10 @@ IDENTIFY_LEDGER_LINES_SQL = f"""SELECT l.source_file, l.data, l.reg_ans, l.cd_co
   r.registro_operadora, r.cnpj, r.razao_social
 FROM ledger_lines l LEFT JOIN operator_registry r ON l.reg_ans = r.registro_operadora"""
 
-_CLAIMS = f"""claims AS (SELECT *, {period_in_path('source_file')} AS period,
-  substr({period_in_path('source_file')}, 3, 4) AS year FROM ledger_lines WHERE coalesce({_KEYWORD}, false))"""
-
-_CONSOLIDATED = f"""{_CLAIMS},
-consolidated AS (
-  SELECT r.cnpj, r.razao_social AS legal_name, c.period, c.year,
-         CAST(coalesce(sum({comma_money('c.vl_saldo_final')}), 0) AS DECIMAL(18,2)) AS amount
-  FROM claims c LEFT JOIN operator_registry r ON c.reg_ans = r.registro_operadora
-  GROUP BY r.cnpj, r.razao_social, c.period, c.year)"""
-
-CONSOLIDATED_EXPENSES_SQL = f"""WITH {_CONSOLIDATED}
+CONSOLIDATED_EXPENSES_SQL = f"""WITH {CONSOLIDATED_CTE}
 SELECT cnpj, legal_name, period, year, amount FROM consolidated"""
 
-UNMATCHED_REGISTRY_IDS_SQL = f"""WITH {_CLAIMS}
+UNMATCHED_REGISTRY_IDS_SQL = f"""WITH {CLAIMS_CTE}
 SELECT reg_ans, count(*) AS lines, count(DISTINCT period) AS periods,
   CAST(coalesce(sum({comma_money('vl_saldo_final')}), 0) AS DECIMAL(25,2)) AS closing_total
 FROM claims c WHERE NOT EXISTS (SELECT 1 FROM operator_registry r WHERE r.registro_operadora = c.reg_ans)
@@ -242,7 +231,7 @@ GROUP BY reg_ans"""
 _VALIDATED_CONSOLIDATED = """validated AS (SELECT * FROM consolidated
   WHERE legal_name IS NOT NULL AND regexp_matches(legal_name, '[^\\s]') AND amount > 0 AND {valid})"""
 
-STAGE_METRICS_SQL = f"""WITH {_CONSOLIDATED},
+STAGE_METRICS_SQL = f"""WITH {CONSOLIDATED_CTE},
 {_VALIDATED_CONSOLIDATED.format(valid=valid_cnpj('cnpj'))}
 SELECT 'claims_lines' AS stage, count(*) AS rows FROM claims
 UNION ALL SELECT 'unmatched_lines', count(*) FROM claims c
@@ -253,7 +242,7 @@ UNION ALL SELECT 'unmatched_validated', count(*) FROM validated v
   WHERE NOT EXISTS (SELECT 1 FROM operator_registry r
                     WHERE {normalized_cnpj('r.cnpj')} = {normalized_cnpj('v.cnpj')})"""
 
-LEDGER_EXPENSE_REPORT_SQL = f"""WITH {_CONSOLIDATED},
+LEDGER_EXPENSE_REPORT_SQL = f"""WITH {CONSOLIDATED_CTE},
 {_VALIDATED_CONSOLIDATED.format(valid=valid_cnpj('cnpj'))},
 {DEDUP_REGISTRY_CTE},
 enriched AS (SELECT v.legal_name, d.uf AS state, v.amount FROM validated v

@@ -103,3 +103,15 @@ aggregated AS (
          CAST(round(stddev_samp(amount), 2) AS DECIMAL(18,2)) AS stddev
   FROM enriched WHERE razao_social IS NOT NULL AND state IS NOT NULL
   GROUP BY razao_social, state)"""
+
+KEYWORD_MATCH = "regexp_matches(nfc_normalize(descricao), '(?i)(evento|sinistro)')"
+
+CLAIMS_CTE = f"""claims AS (SELECT *, {period_in_path('source_file')} AS period,
+  substr({period_in_path('source_file')}, 3, 4) AS year FROM ledger_lines WHERE coalesce({KEYWORD_MATCH}, false))"""
+
+CONSOLIDATED_CTE = f"""{CLAIMS_CTE},
+consolidated AS (
+  SELECT r.cnpj, r.razao_social AS legal_name, c.period, c.year,
+         CAST(coalesce(sum({comma_money('c.vl_saldo_final')}), 0) AS DECIMAL(18,2)) AS amount
+  FROM claims c LEFT JOIN operator_registry r ON c.reg_ans = r.registro_operadora
+  GROUP BY r.cnpj, r.razao_social, c.period, c.year)"""
