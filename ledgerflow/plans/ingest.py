@@ -60,7 +60,7 @@ def ingest(archives: DataFrame, columns: list[str] | None = arc.KNOWN_COLUMNS) -
 
     With ``columns=None`` the output has every header found in the archives.
     """
-    lines = arc.claims_from_archives(arc.read_lines(archives, columns))
+    lines = arc.claims_lines(archives, columns)
     keep = [c for c in lines.columns if c not in ("_description", "archive_path")]
     return lines.select(*keep)
 
