@@ -67,6 +67,7 @@ ACCENTED = "Eventos de interna\u00e7\u00e3o"
 
 @pytest.fixture(scope="module")
 def built(spark):
+    # Ledger rows, ids and amounts made up for the test.
     utf8_bom = ("﻿DATA;REG ANS;DSCONTA;VL Saldo Final\r\n"
                 f"2025-01-01;100001;{ACCENTED};1.000,00\r\n"
                 "2025-01-01;100001;Receitas;9.999,99\r\n"

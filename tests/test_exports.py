@@ -13,6 +13,7 @@ from ledgerflow.sinks import files
 
 
 def sample(spark):
+    # Names and amounts made up for the test.
     rows = [("A, B", "SP", Decimal("1234.50"), Decimal("0.05"), None),
             ('Quote "Q"', "", Decimal("100000000.00"), Decimal("-1.00"), Decimal("0.00")),
             ("line\nbreak", None, Decimal("0.00"), Decimal("0.01"), Decimal("12.30"))]

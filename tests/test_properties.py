@@ -26,6 +26,7 @@ ACCENTED = st.text(alphabet="aeiouAEIOÚ̧̃cçãé ", max_size=12)
 
 
 def python_valid(raw: str | None) -> bool:
+    """Plain-Python CNPJ check used as an independent rule (inputs are generated)."""
     if raw is None:
         return False
     digits = "".join(ch for ch in raw if ch in "0123456789")
