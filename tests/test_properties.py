@@ -22,7 +22,7 @@ CNPJ_TEXT = st.one_of(
     st.from_regex(r"\A[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}\Z"),
     st.text(alphabet="0123456789./-eE+ ", max_size=20),
 )
-ACCENTED = st.text(alphabet="aeiouAEIOÚ̧̃cçãé ", max_size=12)
+ACCENTED = st.text(alphabet="aeiouAEIO c\u00e7\u00e3\u00e9\u00da\u0301\u0303\u0327", max_size=12)  # with combining marks
 
 
 def python_valid(raw: str | None) -> bool:
