@@ -71,7 +71,8 @@ def built(spark):
     utf8_bom = ("﻿DATA;REG ANS;DSCONTA;VL Saldo Final\r\n"
                 f"2025-01-01;100001;{ACCENTED};1.000,00\r\n"
                 "2025-01-01;100001;Receitas;9.999,99\r\n"
-                '2025-01-01;100002;"SINISTROS; a liquidar";"2,50"\r\n').encode("utf-8")
+                '2025-01-01;100002;"SINISTROS; a liquidar";"2,50"\r\n'
+                '2025-01-01;100005;"Eventos ""em aberto""\nsegunda linha";7,00\r\n').encode("utf-8")
     latin1 = (" vl_saldo_final ;Descricao;reg_ans;data\n"
               f"300,00;{ACCENTED};100002;2025-04-01\n"
               ";subeventos;100003;2025-04-01\n").encode("latin-1")
@@ -104,6 +105,7 @@ def test_claims_lines_from_mixed_archives(built):
     assert got == Counter({
         ("100001", ACCENTED, "1.000,00", "1T2025"),
         ("100002", "SINISTROS; a liquidar", "2,50", "1T2025"),
+        ("100005", 'Eventos "em aberto"\nsegunda linha', "7,00", "1T2025"),
         ("100002", ACCENTED, "300,00", "2T2025"),
         ("100003", "subeventos", None, "2T2025"),
         ("100001", ACCENTED, "3000,5", "3T2025"),
@@ -123,6 +125,29 @@ def test_scan_fails_without_archives(spark):
         arc.scan_archives(df)
 
 
+def test_shared_strings_workbook():
+    shared = ('<?xml version="1.0" encoding="UTF-8"?><sst xmlns="http://schemas.openxmlformats.org/'
+              'spreadsheetml/2006/main"><si><t>DATA</t></si><si><r><t>DS_</t></r><r><t>CONTA</t></r></si>'
+              '<si><t>Eventos</t></si></sst>')
+    sheet = ('<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/'
+             'spreadsheetml/2006/main"><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+             '<c r="C1" t="s"><v>1</v></c></row><row r="3"><c r="A3" t="str"><v>2025-01-01</v></c>'
+             '<c r="B3"><v>12.5</v></c><c r="C3" t="s"><v>2</v></c><c r="D3" t="b"><v>1</v></c></row>'
+             '</sheetData></worksheet>')
+    data = io.BytesIO(make_xlsx([["x"]]))
+    with zipfile.ZipFile(data, "a") as zf:
+        zf.writestr("xl/sharedStrings.xml", shared)
+    book = zipfile.ZipFile(io.BytesIO(data.getvalue()))
+    parts = {n: book.read(n) for n in book.namelist()}
+    parts["xl/worksheets/sheet1.xml"] = sheet.encode()
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as zf:
+        for name, body in parts.items():
+            zf.writestr(name, body)
+    rows = list(xlsx.iter_rows(out.getvalue()))
+    assert rows == [(1, {0: "DATA", 2: "DS_CONTA"}), (3, {0: "2025-01-01", 1: "12,5", 2: "Eventos", 3: "True"})]
+
+
 def test_number_text():
     assert xlsx.number_text("100123") == "100123"
     assert xlsx.number_text("100123.0") == "100123"
