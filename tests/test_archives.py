@@ -269,3 +269,14 @@ def test_sheet_cells_match_brute_force(spark, request, scale):
                 want[(path, number - header_row, header.get(col), value)] += 1
     got = Counter((r["path"], r["row"], r["header"], r["value"]) for r in I.xlsx_ingest(spark, folder).collect())
     assert got == want and sum(want.values()) > 0
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_streamed_decoding_equals_in_memory(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    archives = I.tables.ledger_archives(spark, folder)
+    in_memory = Counter(map(tuple, arc.claims_lines(archives).collect()))
+    streamed = Counter(map(tuple, arc.claims_lines(archives, single_pass_bytes=0).collect()))
+    assert in_memory == streamed and sum(in_memory.values()) > 0
+    members = sorted(map(tuple, arc.archive_members(archives).collect()))
+    assert members == sorted(map(tuple, arc.archive_members(archives, single_pass_bytes=0).collect()))
