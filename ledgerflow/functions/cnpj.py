@@ -50,14 +50,15 @@ def pad_cnpj(c) -> Column:
 
 
 def _check_digit(digits: Column, weights: list[int]) -> Column:
-    """Mod-11 check digit over the first ``len(weights)`` digits."""
-    weight_array = F.array(*[F.lit(w) for w in weights])
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.lit(len(weights))),
-        F.lit(0),
-        lambda acc, i: acc + (F.ascii(F.substring(digits, i, 1)) - 48)
-        * F.element_at(weight_array, i),
-    )
+    """Mod-11 check digit over the first ``len(weights)`` digits.
+
+    The digit string is split once and zipped with the weights, so it is not
+    recomputed for every position.
+    """
+    leading = F.slice(F.split(digits, ""), 1, len(weights))
+    products = F.zip_with(leading, F.array(*[F.lit(w) for w in weights]),
+                          lambda d, w: (F.ascii(d) - 48) * w)
+    total = F.aggregate(products, F.lit(0), lambda acc, x: acc + x)
     remainder = total % 11
     return F.when(remainder < 2, F.lit(0)).otherwise(11 - remainder)
 
