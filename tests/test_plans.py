@@ -52,3 +52,14 @@ def test_archive_decoding_is_the_python_stage(spark, small):
     plan = plan_of(ingest.ingest_ledgers(spark, small))
     assert "MapInArrow" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_keyword_regex_runs_in_generated_code(spark, small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(ledger.claims_lines(spark, small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    regex_filters = [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line
+                     and "octet_length" not in line]
+    assert regex_filters and all(re.search(r"\*\(\d+\) Filter", line) for line in regex_filters)
