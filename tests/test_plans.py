@@ -60,6 +60,5 @@ def test_keyword_regex_runs_in_generated_code(spark, small):
         plan = plan_of(ledger.claims_lines(spark, small))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    regex_filters = [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line
-                     and "octet_length" not in line]
+    regex_filters = [line for line in plan.splitlines() if re.search(r"Filter coalesce\(RLIKE", line)]
     assert regex_filters and all(re.search(r"\*\(\d+\) Filter", line) for line in regex_filters)
