@@ -19,10 +19,15 @@ def latest_quarter_archives(spark: SparkSession, folder: str, n: int = 3) -> Dat
         "site", "year", "quarter", "archive", "url")
 
 
-_HREFS = """links AS (
-  SELECT DISTINCT url, regexp_replace(unnest(regexp_extract_all(html, '(?is)<a\\s[^>]*?href\\s*=\\s*"([^"]*)"', 1)
-         || regexp_extract_all(html, '(?is)<a\\s[^>]*?href\\s*=\\s*''([^'']*)''', 1)), '^\\s+|\\s+$', '', 'g') AS link
-  FROM listing_pages)"""
+_HREFS = """raw_links AS (
+  SELECT url, unnest(regexp_extract_all(html, '(?is)<a\\s[^>]*?href\\s*=\\s*"([^"]*)"', 1)
+         || regexp_extract_all(html, '(?is)<a\\s[^>]*?href\\s*=\\s*''([^'']*)''', 1)) AS raw
+  FROM listing_pages),
+links AS (
+  SELECT DISTINCT url, regexp_replace(replace(replace(replace(replace(replace(raw,
+           '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&'),
+         '^\\s+|\\s+$', '', 'g') AS link
+  FROM raw_links)"""
 
 LISTING_LINKS_SQL = f"""WITH {_HREFS}
 SELECT url, link,

@@ -18,6 +18,17 @@ QUARTER_ARCHIVE = r"\A[1-4]T[0-9]{4}\.zip\z"
 SITE_ROOT = r"/contabeis/\z"
 
 
+# The five predefined HTML entities and the characters they stand for; an
+# attribute value is read with them decoded, "&amp;" last.
+HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
+
+
+def unescape_entities(c):
+    for entity, char in HTML_ENTITIES:
+        c = F.replace(c, F.lit(entity), F.lit(char))
+    return c
+
+
 def strip_blanks(c):
     return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
 
@@ -29,10 +40,11 @@ def link_kind(link):
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """One row per distinct ``(url, link)``: each anchor's href, trimmed of
-    blanks, with its kind (``year``, ``archive`` or ``other``)."""
+    """One row per distinct ``(url, link)``: each anchor's href, with HTML
+    entities decoded and blanks trimmed, and its kind (``year``, ``archive``
+    or ``other``)."""
     links = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(ANCHOR_HREF), 2)).alias("raw"))
-    trimmed = links.select("url", strip_blanks(F.col("raw")).alias("link")).distinct()
+    trimmed = links.select("url", strip_blanks(unescape_entities(F.col("raw"))).alias("link")).distinct()
     return trimmed.select("url", "link", link_kind(F.col("link")).alias("kind"))
 
 

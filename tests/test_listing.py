@@ -26,8 +26,9 @@ def test_matches_oracle_sql(spark, request, scale, query, sql):
 
 def test_link_kinds(spark):
     html = ("<a href='2025/'>y</a><A HREF=\" 1T2025.zip \">z</A><a href='../'>p</a>"
-            "<a href=\"1T2025.ZIP\">u</a><a href='1T2025_retificado.zip'>r</a><a name='x'>no href</a>")
+            "<a href=\"1T2025.ZIP\">u</a><a href='1T2025_retificado.zip'>r</a><a name='x'>no href</a>"
+            "<a href=\"?C=M&amp;O=A\">sort</a>")
     pages = spark.createDataFrame([("u/contabeis/", html)], "url string, html string")
     got = {r["link"]: r["kind"] for r in page_links(pages).collect()}
     assert got == {"2025/": "year", "1T2025.zip": "archive", "../": "other",
-                   "1T2025.ZIP": "other", "1T2025_retificado.zip": "other"}
+                   "1T2025.ZIP": "other", "1T2025_retificado.zip": "other", "?C=M&O=A": "other"}
