@@ -70,6 +70,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("folder", help="folder holding the input tables as <name>.parquet")

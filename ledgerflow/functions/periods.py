@@ -36,10 +36,12 @@ def year_text(label) -> Column:
 
 
 def label_year(label) -> Column:
+    """Year of a label as an integer (null when not digits)."""
     return F.substring(_col(label), 3, 4).try_cast("int")
 
 
 def label_quarter(label) -> Column:
+    """Quarter of a label as an integer (null when not a digit)."""
     return F.substring(_col(label), 1, 1).try_cast("int")
 
 

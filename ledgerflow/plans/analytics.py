@@ -20,6 +20,7 @@ TOP_K = 5
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rows the fact-table load accepts, typed."""
     return staging_facts(tables.expense_staging(spark, folder))
 
 

@@ -122,6 +122,7 @@ def consolidate_lines(claims: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated claims expenses per operator identity and quarter."""
     lines = with_period(keep_claims(tables.ledger_lines(spark, folder)))
     return consolidate_lines(lines, tables.operator_registry(spark, folder))
 

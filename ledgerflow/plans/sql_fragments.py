@@ -9,6 +9,7 @@ from __future__ import annotations
 
 
 def digits(x: str) -> str:
+    """Digits of a text expression."""
     return f"regexp_replace({x}, '[^0-9]', '', 'g')"
 
 

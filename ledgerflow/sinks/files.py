@@ -50,6 +50,7 @@ def csv_field(value) -> str:
 
 
 def csv_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    """CSV lines of Arrow record batches, in order."""
     for batch in batches:
         columns = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
         for row in zip(*columns):

@@ -24,16 +24,19 @@ HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
 
 
 def unescape_entities(c):
+    """Decode the predefined HTML entities."""
     for entity, char in HTML_ENTITIES:
         c = F.replace(c, F.lit(entity), F.lit(char))
     return c
 
 
 def strip_blanks(c):
+    """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
 
 
 def link_kind(link):
+    """``year``, ``archive`` or ``other`` for a link."""
     return (F.when(F.regexp_replace(link, "/", "").rlike(YEAR_FOLDER), F.lit("year"))
             .when(link.rlike(QUARTER_ARCHIVE), F.lit("archive"))
             .otherwise(F.lit("other")))

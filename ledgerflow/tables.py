@@ -32,6 +32,7 @@ STAGING_COLUMNS = ["cnpj", "razao_social", "trimestre", "ano", "valor_despesas"]
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of ``<name>.parquet`` under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -41,20 +42,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpacked ledger lines."""
     return read_table(spark, folder, LEDGER_LINES)
 
 
 def ledger_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive listing with the archives' bytes."""
     return read_table(spark, folder, LEDGER_ARCHIVES)
 
 
 def operator_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator registry, all text."""
     return read_table(spark, folder, OPERATOR_REGISTRY)
 
 
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored directory-listing pages of ledger mirrors."""
     return read_table(spark, folder, LISTING_PAGES)
 
 
 def expense_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged consolidated expenses, all text."""
     return read_table(spark, folder, EXPENSE_STAGING)
