@@ -10,6 +10,7 @@ files put them below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from ledgerflow.plans import (analytics, exports, expenses, ingest, insights, ledger, listing, pipeline, registry,
@@ -78,6 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", default=None, help="Spark master (default: the one spark-submit sets)")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = build_session(args.master, None if args.master is None else 8)
     result = JOBS[args.job](spark, args.folder)
     if args.output:
