@@ -67,6 +67,7 @@ JOBS = {
     "late_republications": insights.late_republications,
     "operator_share_by_state": insights.operator_share_by_state,
     "claims_growth_by_state": insights.claims_growth_by_state,
+    "account_hierarchy_check": insights.account_hierarchy_check,
 }
 
 

@@ -21,7 +21,7 @@ from ledgerflow.operators.filters import claims_lines
 from ledgerflow.operators.staging import staging_facts
 from ledgerflow.plans import expenses
 from ledgerflow.plans.ledger import with_period
-from ledgerflow.plans.sql_fragments import ENRICHED_CTE, FACTS_CTE, comma_money, period_in_path
+from ledgerflow.plans.sql_fragments import CLAIMS_CTE, ENRICHED_CTE, FACTS_CTE, comma_money, period_in_path
 
 LATE_AFTER_DAYS = 90
 
@@ -202,3 +202,49 @@ SELECT a.state, CAST(a.quarter AS VARCHAR) || 'T' || CAST(a.year AS VARCHAR) AS
             * ((2 * abs(CAST((b.total - a.total) * 1000000 AS HUGEINT)) + CAST(a.total * 100 AS HUGEINT))
                // (2 * CAST(a.total * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END AS growth_percent
 FROM ranked a JOIN ranked b ON a.state = b.state AND a.rn_asc = 1 AND b.rn_desc = 1"""
+
+
+def account_hierarchy(claims: DataFrame) -> DataFrame:
+    """Per operator id, quarter and parent account code: the parent's closing
+    total next to the summed closing totals of its direct child codes (one
+    digit longer), and their difference.
+
+    Lines without a registry id or without a period in their file name are
+    left out: their accounts cannot be attributed to one operator and quarter.
+    Both sides are aggregated first (two-phase, so a hot operator is reduced
+    map-side) and only the per-account totals are joined.
+    """
+    tagged = (with_period(claims)
+              .select("reg_ans", "period", F.col("cd_conta_contabil").alias("account"),
+                      parse_comma_money("vl_saldo_final", MONEY).alias("closing")))
+    per_account = tagged.groupBy("reg_ans", "period", "account").agg(
+        F.coalesce(F.sum("closing"), F.lit(0)).cast(TOTAL).alias("total"))
+    children = (per_account.where(F.length("account") > 1)
+                .groupBy("reg_ans", "period",
+                         F.expr("substring(account, 1, length(account) - 1)").alias("account"))
+                .agg(F.sum("total").cast(TOTAL).alias("children_total"),
+                     F.count(F.lit(1)).alias("children")))
+    joined = per_account.join(children, ["reg_ans", "period", "account"])
+    return joined.select("reg_ans", "period", "account", F.col("total").alias("parent_total"),
+                         "children_total", "children",
+                         (F.col("total") - F.col("children_total")).cast(TOTAL).alias("difference"))
+
+
+def account_hierarchy_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims parent accounts against the sum of their child accounts."""
+    return account_hierarchy(claims_lines(tables.ledger_lines(spark, folder)))
+
+
+ACCOUNT_HIERARCHY_CHECK_SQL = f"""WITH {CLAIMS_CTE},
+per_account AS (
+  SELECT reg_ans, period, cd_conta_contabil AS account,
+         CAST(coalesce(sum({comma_money('vl_saldo_final')}), 0) AS DECIMAL(25,2)) AS total
+  FROM claims GROUP BY reg_ans, period, cd_conta_contabil),
+children AS (
+  SELECT reg_ans, period, substr(account, 1, length(account) - 1) AS account,
+         CAST(sum(total) AS DECIMAL(25,2)) AS children_total, count(*) AS children
+  FROM per_account WHERE length(account) > 1 GROUP BY ALL)
+SELECT p.reg_ans, p.period, p.account, p.total AS parent_total, c.children_total, c.children,
+       CAST(p.total - c.children_total AS DECIMAL(25,2)) AS difference
+FROM per_account p
+JOIN children c ON p.reg_ans = c.reg_ans AND p.period = c.period AND p.account = c.account"""

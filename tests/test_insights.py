@@ -13,6 +13,7 @@ CASES = [
     (N.late_republications, N.LATE_REPUBLICATIONS_SQL),
     (N.operator_share_by_state, N.OPERATOR_SHARE_BY_STATE_SQL),
     (N.claims_growth_by_state, N.CLAIMS_GROWTH_BY_STATE_SQL),
+    (N.account_hierarchy_check, N.ACCOUNT_HIERARCHY_CHECK_SQL),
 ]
 
 
