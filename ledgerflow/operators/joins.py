@@ -8,6 +8,8 @@ still turn any shuffle join into a broadcast from measured sizes.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,21 @@ from ledgerflow.functions.cnpj import normalize_cnpj
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Runs ``limit(max_rows + 1).count()``: the scan stops early on a big input,
-    so the check costs little either way.
+    so the check costs little either way.  The answer is remembered for this
+    DataFrame object, so one job that joins the same registry several times
+    counts it once; a table read again is a new object and is counted anew.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
