@@ -13,6 +13,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..tables import read_table
 from .rows import map_batches, text_bytes
@@ -70,15 +71,15 @@ def rule_bits(names: list[str]) -> int:
 def quality_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: its key, the measurements and ``failed``, the bits of the rules it fails.
 
-    Null and empty texts have no words and fail ``few_words``.  Other columns
-    of ``docs`` are not looked at.
+    Null and empty texts have no words and fail ``few_words``.  The key may be
+    any column, also a struct of all others; the rest is not looked at.
     """
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = list(zip(*map(measure, text_bytes(batch.column(1))))) or [()] * len(MEASUREMENTS)
         return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(row, pa.int64()) for row in rows)], [key, *MEASUREMENTS])
 
-    kind = docs.schema[key].dataType.simpleString()
-    measured = map_batches(docs.select(key, text), convert, f"`{key}` {kind}, " + ", ".join(f"{name} long" for name in MEASUREMENTS))
+    schema = StructType([docs.schema[key], *(StructField(name, LongType()) for name in MEASUREMENTS)])
+    measured = map_batches(docs.select(key, text), convert, schema)
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
     return measured.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
 

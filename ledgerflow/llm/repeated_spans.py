@@ -177,9 +177,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             .unionByName(_counted_repeats(texts.where("crowded"))))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
     """For every text: ``key``, ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
 
+    With ``as_text``, ``kept`` is text; a passage may begin or end within a
+    character, and what is left of such a character goes too.
+
     A byte goes if a string of ``WINDOW`` bytes over it also starts anywhere
     else, in the same text or another; all occurrences go, judged on the texts
     as given.  Strings never run across texts.  Null texts are empty.  Keys are
@@ -192,23 +195,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [_without(text, runs) for text, runs in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())]
         columns = list(zip(*rows)) or [()] * 4
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
+        pieces = ["".join(p.decode(errors="ignore") for p in row) if as_text else b"".join(row) for row in columns[0]]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.string() if as_text else pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                           [key, "kept", "n_bytes", "n_removed", "n_spans"])
 
     return map_batches(docs.join(runs, "id", "left").select("id", "text", "runs"), convert,
-                       f"`{key}` long, kept binary, n_bytes long, n_removed long, n_spans long")
+                       f"`{key}` long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
-def _without(text: bytes, runs: list[dict] | None) -> tuple[bytes, int, int, int]:
-    """The text without the windows of ``runs``, its size, the bytes and the maximal spans removed."""
+def _without(text: bytes, runs: list[dict] | None) -> tuple[list[bytes], int, int, int]:
+    """The pieces of the text without the windows of ``runs``, its size, the bytes and the maximal spans removed."""
     kept, end, spans = [], 0, 0
     for start, stop in sorted((run["start"], run["start"] + run["count"] + WINDOW - 1) for run in runs or ()):
         if start > end or not spans:
             kept.append(text[end:start])
             spans += 1
         end = max(end, stop)
-    remaining = b"".join([*kept, text[end:]])
-    return remaining, len(text), len(text) - len(remaining), spans
+    kept.append(text[end:])
+    return kept, len(text), len(text) - sum(map(len, kept)), spans
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ..session import run_dir, ship_package
 
 
-def map_batches(frame: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply ``convert`` to each Arrow batch of ``frame`` inside the tasks."""
     ship_package(frame.sparkSession)
 
