@@ -187,39 +187,49 @@ def text_encoder(content: bytes) -> TextEncoder:
     return TextEncoder(parse_vocabulary(content))
 
 
+class PieceCounts(dict):
+    """Token counts of every byte prefix of a piece, found when first asked for."""
+
+    def __init__(self, encoder: PrefixEncoder, special: dict[str, int]):
+        super().__init__()
+        self.encoder, self.special = encoder, special
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        data = piece.encode()
+        if piece in self.special:
+            counts = [1] * len(data)
+        else:
+            counts = []
+            self.encoder.extend(data, [], counts)
+        found = tuple(counts)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class PrefixCounter:
     """Token counts of texts and of their prefixes, from the counts kept per piece."""
 
     def __init__(self, encoder: TextEncoder):
         self.encoder = encoder
-        self.counts: dict[str, tuple[int, ...]] = {}
-
-    def piece_counts(self, piece: str) -> tuple[int, ...]:
-        """Tokens of each byte prefix of a piece; the last one is the piece's own count."""
-        known = self.counts.get(piece)
-        if known is None:
-            if piece in self.encoder.vocabulary.special:
-                known = (1,) * len(piece.encode())
-            else:
-                counts: list[int] = []
-                self.encoder.pieces.encoder.extend(piece.encode(), [], counts)
-                known = tuple(counts)
-            if len(piece) <= LONGEST_REMEMBERED:
-                if len(self.counts) >= REMEMBERED_PIECES:
-                    self.counts.clear()
-                self.counts[piece] = known
-        return known
+        self.counts = PieceCounts(encoder.pieces.encoder, encoder.vocabulary.special)
 
     def measure(self, text: str, limit: int) -> tuple[int, int, int]:
         """Bytes and tokens of ``text``, and the bytes of its first ``limit`` tokens."""
-        n_bytes = n_tokens = limit_bytes = 0
-        for piece in self.encoder.split(text):
-            counts = self.piece_counts(piece)
-            if n_tokens < limit <= n_tokens + counts[-1]:
-                limit_bytes = n_bytes + self._end_of(piece, limit - n_tokens)
-            n_bytes += len(counts)
-            n_tokens += counts[-1]
-        return n_bytes, n_tokens, n_bytes if n_tokens < limit else limit_bytes
+        pieces = self.encoder.split(text)
+        counts = list(map(self.counts.__getitem__, pieces))
+        n_bytes, n_tokens = sum(map(len, counts)), sum([own[-1] for own in counts])
+        if n_tokens <= limit:
+            return n_bytes, n_tokens, n_bytes
+        size = reached = 0
+        for piece, own in zip(pieces, counts):
+            if reached + own[-1] >= limit:
+                return n_bytes, n_tokens, size + self._end_of(piece, limit - reached)
+            size += len(own)
+            reached += own[-1]
+        return n_bytes, n_tokens, size
 
     def _end_of(self, piece: str, wanted: int) -> int:
         """Where the piece's token number ``wanted`` ends."""

@@ -29,7 +29,7 @@ TREES = 40
 BITS = 24
 BLOCK = 8192            # vectors in one forest
 QUERIES = 4096          # queries answered in one task
-CANDIDATE_SHARE = 0.8   # matches over all trees before a search stops, per vector of the block
+CANDIDATE_SHARE = 0.5   # matches over all trees before a search stops, per vector of the block
 SEED = 20240917
 
 
