@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # look two characters ahead, white space one.
 LOOKAHEAD = 2
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 700_000
 REMEMBERED_PAIRS = 1_000_000
 LONGEST_REMEMBERED = 64
 
@@ -107,6 +107,13 @@ class PrefixEncoder:
             else:
                 raise ValueError("the vocabulary lacks a single byte")
 
+    def prefixes(self, data: bytes) -> tuple[list[int], list[int]]:
+        """Last token and token count of every prefix of ``data``."""
+        last: list[int] = []
+        counts: list[int] = []
+        self.extend(data, last, counts)
+        return last, counts
+
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their joined bytes."""
         if len(self._fits) >= REMEMBERED_PAIRS:
@@ -132,8 +139,7 @@ class PrefixEncoder:
 
     def encode(self, data: bytes) -> tuple[int, ...]:
         """Token ids of one piece."""
-        last: list[int] = []
-        self.extend(data, last, [])
+        last = self.prefixes(data)[0]
         ids, end = [], len(data)
         while end:
             ids.append(last[end - 1])
@@ -199,8 +205,7 @@ class PieceCounts(dict):
         if piece in self.special:
             counts = [1] * len(data)
         else:
-            counts = []
-            self.encoder.extend(data, [], counts)
+            counts = self.encoder.prefixes(data)[1]
         found = tuple(counts)
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
@@ -236,8 +241,7 @@ class PrefixCounter:
         end = len(piece.encode())
         if piece in self.encoder.vocabulary.special:
             return end
-        last, counts = [], []
-        self.encoder.pieces.encoder.extend(piece.encode(), last, counts)
+        last, counts = self.encoder.pieces.encoder.prefixes(piece.encode())
         while counts[end - 1] > wanted:
             end -= len(self.encoder.vocabulary.tokens[last[end - 1]])
         return end

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def shared_vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+@lru_cache(maxsize=4)
+def token_table(content: bytes) -> pa.LargeBinaryArray:
+    """The bytes of every token id."""
+    return pa.array(text_encoder(content).vocabulary.tokens, pa.large_binary())
+
+
 def encode(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every text: the key and ``token_ids``.  Null texts are empty and have none."""
     content = shared_vocabulary(docs.sparkSession, vocabulary_path)
@@ -52,8 +60,11 @@ def decode(encoded: DataFrame, vocabulary_path: str, ids: str = "token_ids") ->
     others = [column for column in encoded.columns if column not in (ids, "decoded")]
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = text_encoder(content.value).vocabulary.tokens
-        decoded = [b"".join([tokens[i] for i in row or ()]) for row in batch.column(len(others)).to_pylist()]
+        ids = batch.column(len(others))
+        tokens = token_table(content.value).take(ids.flatten())
+        joined = np.frombuffer(tokens.buffers()[2] or b"", np.uint8)
+        ends = np.frombuffer(tokens.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum([size or 0 for size in pc.list_value_length(ids).to_pylist()])])]
+        decoded = [joined[start:end].tobytes() for start, end in zip(ends, ends[1:])]
         return pa.RecordBatch.from_arrays([*batch.columns[:len(others)], pa.array(decoded, pa.binary())], [*others, "decoded"])
 
     kinds = ", ".join(f"`{name}` {encoded.schema[name].dataType.simpleString()}" for name in others)
