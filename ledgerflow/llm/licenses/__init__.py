@@ -69,16 +69,14 @@ def scan_licenses(docs: DataFrame, known: dict[str, str], key: str = "doc_id", t
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         lines = [canonical_lines(text) for text in texts(batch.column(1))]
+        notices = [sorted({known[found] for line in own if (found := digest(line)) in known}) for own in lines]
         return pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([digest(" ".join(own)) if own else None for own in lines], pa.string()),
-            pa.array([[digest(line) for line in dict.fromkeys(own)] for own in lines], pa.list_(pa.string()))], ["key", "digest", "lines"])
-
-    schema = StructType([StructField("key", docs.schema[key].dataType), StructField("digest", StringType()), StructField("lines", ArrayType(StringType()))])
-    digests = map_batches(docs.select(key, text), convert, schema)
-    found = digests.select("key", F.explode("lines").alias("digest")).join(licenses, "digest")
-    notices = found.groupBy("key").agg(F.sort_array(F.collect_set("license")).alias("notices"))
-    return digests.drop("lines").join(licenses, "digest", "left").join(notices, "key", "left").select(
-        F.col("key").alias(key), "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+            pa.array(notices, pa.list_(pa.string()))], ["key", "digest", "notices"])
+
+    schema = StructType([StructField("key", docs.schema[key].dataType), StructField("digest", StringType()), StructField("notices", ArrayType(StringType()))])
+    return map_batches(docs.select(key, text), convert, schema).join(licenses, "digest", "left").select(
+        F.col("key").alias(key), "digest", "license", "notices")
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
