@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
-    spark = build_session(args.master, None if args.master is None else 8)
+    spark = build_session(args.master, 8 if (args.master or "").startswith("local") else None)
     result = JOBS[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -7,7 +7,7 @@ large share of the rows is therefore reduced map-side before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import MONEY, divide_half_away, ratio_half_away
@@ -135,9 +135,14 @@ def operator_state_stats(enriched: DataFrame, name: str = "legal_name",
         F.round("_sd", 2).cast("decimal(18,2)").alias("stddev"))
 
 
+def by_total() -> list[Column]:
+    """Order of the statistics: total descending, ties by legal name then state."""
+    return [F.desc("total"), F.asc("legal_name"), F.asc("state")]
+
+
 def sort_by_total(stats: DataFrame) -> DataFrame:
-    """Total descending, ties by legal name then state."""
-    return stats.orderBy(F.desc("total"), F.asc("legal_name"), F.asc("state"))
+    """The statistics in their usual order."""
+    return stats.orderBy(*by_total())
 
 
 def state_totals(stats: DataFrame) -> DataFrame:

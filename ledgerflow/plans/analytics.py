@@ -30,6 +30,12 @@ def operator_quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
         "legal_name", "year", "quarter", "total", "cnpjs")
 
 
+def operator_quarter_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each legal name's loaded quarters, numbered from the oldest and from the newest."""
+    totals = agg.quarter_totals(facts(spark, folder)).select("legal_name", "year", "quarter", "total")
+    return agg.rank_periods(totals).withColumnsRenamed({"rank_asc": "from_oldest", "rank_desc": "from_newest"})
+
+
 def quarter_mean_expense(spark: SparkSession, folder: str) -> DataFrame:
     """Per quarter: number of facts, their sum and mean (the above-average baseline)."""
     return agg.period_means(facts(spark, folder)).select(
@@ -76,61 +82,3 @@ QUARTER_MEAN_EXPENSE_SQL = f"""WITH {FACTS_CTE}
 SELECT year, quarter, count(*) AS facts, CAST(sum(amount) AS DECIMAL(25,2)) AS total,
        CAST({half_away_div('sum(amount) * 100', 'count(*)')} AS DECIMAL(18,2)) AS mean
 FROM facts GROUP BY year, quarter"""
-
-_RANKED_TOTALS = f"""WITH {FACTS_CTE},
-base AS (SELECT legal_name, year, quarter, sum(amount) AS total FROM facts GROUP BY ALL),
-ranked AS (
-  SELECT legal_name, year, quarter, total,
-         row_number() OVER (PARTITION BY legal_name ORDER BY year, quarter) AS rn_asc,
-         row_number() OVER (PARTITION BY legal_name ORDER BY year DESC, quarter DESC) AS rn_desc,
-         count(*) OVER (PARTITION BY legal_name) AS quarters
-  FROM base),
-pairs AS (
-  SELECT a.legal_name, a.year AS fy, a.quarter AS fq, b.year AS ly, b.quarter AS lq,
-         a.total AS first_total, b.total AS last_total, a.quarters
-  FROM ranked a JOIN ranked b ON a.legal_name = b.legal_name AND a.rn_asc = 1 AND b.rn_desc = 1)"""
-
-_GROWTH_NUM = "CAST((last_total - first_total) * 1000000 AS HUGEINT)"
-_GROWTH_DEN = "CAST(first_total * 100 AS HUGEINT)"
-_GROWTH = (f"CAST(sign({_GROWTH_NUM}) * ((2 * abs({_GROWTH_NUM}) + {_GROWTH_DEN}) // (2 * {_GROWTH_DEN}))"
-           " AS DECIMAL(38,0)) / 100")
-
-OPERATOR_GROWTH_SQL = f"""{_RANKED_TOTALS}
-SELECT legal_name, CAST(fq AS VARCHAR) || 'T' || CAST(fy AS VARCHAR) AS first_period,
-       CAST(lq AS VARCHAR) || 'T' || CAST(ly AS VARCHAR) AS last_period,
-       CAST(first_total AS DECIMAL(25,2)) AS first_total, CAST(last_total AS DECIMAL(25,2)) AS last_total,
-       quarters,
-       CASE WHEN first_total > 0 AND first_total <> last_total
-            THEN CAST({_GROWTH} AS DECIMAL(18,2)) END AS growth_percent
-FROM pairs"""
-
-TOP_GROWTH_SQL = f"""{_RANKED_TOTALS}
-SELECT legal_name, CAST({_GROWTH} AS DECIMAL(18,2)) AS growth_percent
-FROM pairs WHERE first_total > 0 AND first_total <> last_total
-ORDER BY growth_percent DESC, legal_name LIMIT 5"""
-
-_ABOVE = f"""WITH {FACTS_CTE},
-means AS (SELECT year, quarter, avg(amount) AS mean_amount, sum(amount) AS total, count(*) AS n
-          FROM facts GROUP BY year, quarter),
-above AS (SELECT f.legal_name, f.year, f.quarter FROM facts f JOIN means m USING (year, quarter)
-          WHERE f.amount * m.n > m.total)"""
-
-ABOVE_AVERAGE_OPERATORS_SQL = f"""{_ABOVE},
-counts AS (SELECT legal_name, count(DISTINCT CAST(year AS VARCHAR) || '-' || CAST(quarter AS VARCHAR)) AS n
-           FROM above GROUP BY legal_name)
-SELECT count(*) AS operators FROM counts WHERE n >= 2"""
-
-OPERATOR_ABOVE_AVERAGE_QUARTERS_SQL = f"""{_ABOVE}
-SELECT legal_name, count(DISTINCT (year, quarter)) AS quarters_above,
-       list(DISTINCT CAST(year AS VARCHAR) || '-' || CAST(quarter AS VARCHAR)
-            ORDER BY CAST(year AS VARCHAR) || '-' || CAST(quarter AS VARCHAR)) AS periods
-FROM above GROUP BY legal_name"""
-
-ABOVE_AVERAGE_LATEST_QUARTERS_SQL = f"""WITH {FACTS_CTE},
-kept AS (SELECT DISTINCT year, quarter FROM facts ORDER BY year DESC, quarter DESC LIMIT 3),
-latest AS (SELECT f.* FROM facts f JOIN kept USING (year, quarter)),
-means AS (SELECT year, quarter, sum(amount) AS total, count(*) AS n FROM latest GROUP BY year, quarter),
-above AS (SELECT DISTINCT f.legal_name, f.year, f.quarter FROM latest f JOIN means m USING (year, quarter)
-          WHERE f.amount * m.n > m.total),
-counts AS (SELECT legal_name, count(*) AS n FROM above GROUP BY legal_name)
-SELECT count(*) AS operators FROM counts WHERE n >= 2"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import tables
 from ledgerflow.plans import expenses, ledger
 from ledgerflow.plans.sql_fragments import AGGREGATED_CTE, CONSOLIDATED_CTE
+from ledgerflow.operators import aggregates as agg
 from ledgerflow.session import run_dir
 from ledgerflow.sinks import files
 from ledgerflow.sources.text_files import MISSING_TOKENS, missing_tokens_to_null, read_by_header
@@ -25,7 +26,7 @@ STATISTICS_MEMBER = "despesas_agregadas.csv"
 
 def export_statistics(stats: DataFrame, target: str) -> int:
     """Write sorted per-name, per-state statistics as a BOM CSV; returns rows."""
-    return files.write_csv_file(stats, target, STATISTICS_HEADER, bom=True, ordered=True)
+    return files.write_csv_file(stats, target, STATISTICS_HEADER, bom=True, order=agg.by_total())
 
 
 def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

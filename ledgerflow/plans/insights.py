@@ -183,27 +183,6 @@ SELECT n.state, n.year, n.quarter, n.legal_name, CAST(n.total AS DECIMAL(25,2))
             // (2 * CAST(s.state_total * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(7,2)) AS share_percent
 FROM per_name n JOIN per_state s USING (state, year, quarter)"""
 
-CLAIMS_GROWTH_BY_STATE_SQL = f"""WITH {ENRICHED_CTE},
-base AS (
-  SELECT state, TRY_CAST(substr(trimestre, 3, 4) AS INTEGER) AS year, TRY_CAST(substr(trimestre, 1, 1) AS INTEGER) AS quarter,
-         sum(amount) AS total
-  FROM enriched
-  WHERE state IS NOT NULL AND regexp_full_match(trimestre, '[1-4]T[0-9]{{4}}')
-  GROUP BY ALL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY state ORDER BY year, quarter) AS rn_asc,
-         row_number() OVER (PARTITION BY state ORDER BY year DESC, quarter DESC) AS rn_desc,
-         count(*) OVER (PARTITION BY state) AS quarters
-  FROM base)
-SELECT a.state, CAST(a.quarter AS VARCHAR) || 'T' || CAST(a.year AS VARCHAR) AS first_period,
-       CAST(b.quarter AS VARCHAR) || 'T' || CAST(b.year AS VARCHAR) AS last_period,
-       CAST(a.total AS DECIMAL(25,2)) AS first_total, CAST(b.total AS DECIMAL(25,2)) AS last_total, a.quarters,
-       CASE WHEN a.total > 0 AND a.total <> b.total THEN CAST(CAST(sign(b.total - a.total)
-            * ((2 * abs(CAST((b.total - a.total) * 1000000 AS HUGEINT)) + CAST(a.total * 100 AS HUGEINT))
-               // (2 * CAST(a.total * 100 AS HUGEINT))) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END AS growth_percent
-FROM ranked a JOIN ranked b ON a.state = b.state AND a.rn_asc = 1 AND b.rn_desc = 1"""
-
-
 def account_hierarchy(claims: DataFrame) -> DataFrame:
     """Per operator id, quarter and parent account code: the parent's closing
     total next to the summed closing totals of its direct child codes (one

@@ -56,19 +56,19 @@ def consolidated_expenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validated_expenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated staged expenses, exported as a BOM CSV and counted."""
-    rows = expenses.validated_expenses(spark, folder)
+    """Validated staged expenses, exported as a BOM CSV folder and counted."""
     out = run_dir(spark, "validated_expenses")
-    written = files.write_csv_file(rows, f"{out}/despesas_validadas.csv", exports.CONSOLIDATED_HEADER)
-    _report("validated", {"validated": written})
+    rows = _persist(expenses.validated_expenses(spark, folder), f"{out}/validated")
+    files.write_csv_folder(rows, f"{out}/despesas_validadas", exports.CONSOLIDATED_HEADER, bom=True)
+    _report("validated", {"validated": rows.count()})
     return rows
 
 
 def enrich_by_cnpj(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched expenses, exported as a BOM CSV; unmatched rows are counted."""
+    """Enriched expenses, exported as a BOM CSV folder; unmatched rows are counted."""
     rows = _persist(expenses.enrich_by_cnpj(spark, folder), f"{run_dir(spark, 'enrich_by_cnpj')}/enriched")
     out = run_dir(spark, "enrich_by_cnpj_export")
-    files.write_csv_file(rows, f"{out}/despesas_enriquecidas.csv", ENRICHED_HEADER)
+    files.write_csv_folder(rows, f"{out}/despesas_enriquecidas", ENRICHED_HEADER, bom=True)
     _report("enriched", {"unmatched": rows.where(F.col("registry_id").isNull()).count()})
     return rows
 
@@ -79,7 +79,7 @@ def aggregate_by_operator_state(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "aggregate_by_operator_state")
     exports.export_statistics(stats, f"{out}/despesas_agregadas.csv")
     files.write_zip_csv(stats, f"{out}/despesas_agregadas.zip", exports.STATISTICS_MEMBER,
-                        exports.STATISTICS_HEADER, bom=True, ordered=True)
+                        exports.STATISTICS_HEADER, bom=True, order=agg.by_total())
     return stats
 
 
@@ -113,34 +113,36 @@ def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataF
     """The whole flow from archives and registry; returns (statistics, counts).
 
     Writes the normalized ledger (a CSV folder with byte-order marks), the
-    consolidated ZIP, the validated and enriched CSVs, and the statistics CSV
+    consolidated ZIP, the validated and enriched CSV folders, and the statistics CSV
     and ZIP; logs the row count of every stage.
     """
     lines = _persist(ingest.ingest(archives).select(*ingest.LEDGER_OUTPUT), f"{out_dir}/lines")
     files.write_csv_folder(lines, f"{out_dir}/despesas_normalizadas", bom=True)
     consolidated, _ = run_consolidation(spark, lines, registry, out_dir)
     valid = ledger.validated_consolidated(consolidated)
-    files.write_csv_file(valid.select("cnpj", "legal_name", "period", "year", "amount"),
-                         f"{out_dir}/despesas_validadas.csv", exports.CONSOLIDATED_HEADER)
+    files.write_csv_folder(valid.select("cnpj", "legal_name", "period", "year", "amount"),
+                           f"{out_dir}/despesas_validadas", exports.CONSOLIDATED_HEADER, bom=True)
     keyed = valid.withColumn("_key", normalize_cnpj("cnpj"))
     enriched = _persist(join_registry(keyed, dedup_registry_by_cnpj(registry), registry, "_key").drop("_key"),
                         f"{out_dir}/enriched")
-    files.write_csv_file(enriched.select("cnpj", "legal_name", "period", "year", "amount",
-                                         "registry_id", "modality", "state"),
-                         f"{out_dir}/despesas_enriquecidas.csv", ENRICHED_HEADER)
+    files.write_csv_folder(enriched.select("cnpj", "legal_name", "period", "year", "amount",
+                                           "registry_id", "modality", "state"),
+                           f"{out_dir}/despesas_enriquecidas", ENRICHED_HEADER, bom=True)
     stats = _persist(agg.operator_state_stats(enriched, name="legal_name"), f"{out_dir}/statistics")
     ordered = agg.sort_by_total(stats)
     exports.export_statistics(ordered, f"{out_dir}/despesas_agregadas.csv")
     files.write_zip_csv(ordered, f"{out_dir}/despesas_agregadas.zip", exports.STATISTICS_MEMBER,
-                        exports.STATISTICS_HEADER, bom=True, ordered=True)
+                        exports.STATISTICS_HEADER, bom=True, order=agg.by_total())
     ids = bounded_broadcast(registry.select("registro_operadora").distinct(), registry)
     counts = {r["stage"]: r["rows"] for r in stage_counts({
         "claims_lines": lines,
-        "unmatched_lines": lines.join(ids, F.col("reg_ans") == F.col("registro_operadora"), "left_anti"),
         "consolidated": consolidated,
         "validated": valid,
         "unmatched_validated": enriched.where(F.col("registry_id").isNull()),
     }).collect()}
+    per_id = lines.groupBy("reg_ans").agg(F.count("*").alias("n"))
+    unmatched = per_id.join(ids, F.col("reg_ans") == F.col("registro_operadora"), "left_anti")
+    counts["unmatched_lines"] = unmatched.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return ordered, _report("expense_report", counts)
 
 

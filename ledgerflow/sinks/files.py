@@ -120,28 +120,33 @@ def _writer(path: str, header: list[str], bom: bool, member: str | None):
 
 
 def _write_single(df: DataFrame, path: str, header: list[str] | None, bom: bool,
-                  member: str | None, ordered: bool) -> int:
+                  member: str | None, order: list | None) -> int:
     ship_package(df.sparkSession)
-    header = list(header or df.columns)
-    one = df.coalesce(1) if ordered else df.repartition(1)
-    result = one.mapInArrow(_writer(path, header, bom, member), "rows bigint").collect()
+    write = _writer(path, list(header or df.columns), bom, member)
+    one = df.repartition(1)
+    if order:
+        one = one.sortWithinPartitions(*order)
+    result = one.mapInArrow(write, "rows bigint").collect()
+    if not result:  # no rows, no task: the header is written all the same
+        none = df.sparkSession.range(0, 1, 1, 1)
+        result = none.mapInArrow(lambda batches: write(batch.slice(0, 0) for batch in batches), "rows bigint").collect()
     return int(sum(r["rows"] for r in result))
 
 
 def write_csv_file(df: DataFrame, path: str, header: list[str] | None = None, bom: bool = True,
-                   ordered: bool = False) -> int:
+                   order: list | None = None) -> int:
     """Overwrite ``path`` with ``df`` as one comma CSV; returns rows written.
 
-    ``ordered`` keeps the row order of an already sorted ``df``.
+    ``order`` holds the columns to sort the file by.
     """
-    return _write_single(df, path, header, bom, None, ordered)
+    return _write_single(df, path, header, bom, None, order)
 
 
 def write_zip_csv(df: DataFrame, path: str, member: str, header: list[str] | None = None,
-                  bom: bool = True, ordered: bool = False) -> int:
+                  bom: bool = True, order: list | None = None) -> int:
     """Overwrite ``path`` with a ZIP archive holding ``df`` as one deflated CSV
     member named ``member``; returns rows written."""
-    return _write_single(df, path, header, bom, member, ordered)
+    return _write_single(df, path, header, bom, member, order)
 
 
 # ---------------------------------------------------------------- reading back

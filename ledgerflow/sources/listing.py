@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # href value of an <a> element: group 2, between matching quotes (group 1).
-ANCHOR_HREF = r"""(?is)<a\s[^>]*?href\s*=\s*(["'])(.*?)\1"""
+# Other attributes before it are stepped over whole, quoted values included.
+ANCHOR_HREF = r"""(?is)<a(?:\s+(?!href[\s=])[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?)*\s+href\s*=\s*(["'])(.*?)\1"""
 # A year folder once '/' is removed, and a quarter archive name, exactly.
 YEAR_FOLDER = r"\A[0-9]{4}\z"
 QUARTER_ARCHIVE = r"\A[1-4]T[0-9]{4}\.zip\z"

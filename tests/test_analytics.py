@@ -10,11 +10,6 @@ from tests.oracle import assert_same_rows
 CASES = [
     (A.operator_quarter_totals, A.OPERATOR_QUARTER_TOTALS_SQL, False),
     (A.quarter_mean_expense, A.QUARTER_MEAN_EXPENSE_SQL, False),
-    (A.operator_growth, A.OPERATOR_GROWTH_SQL, False),
-    (A.top_growth, A.TOP_GROWTH_SQL, True),
-    (A.above_average_operators, A.ABOVE_AVERAGE_OPERATORS_SQL, False),
-    (A.operator_above_average_quarters, A.OPERATOR_ABOVE_AVERAGE_QUARTERS_SQL, False),
-    (A.above_average_latest_quarters, A.ABOVE_AVERAGE_LATEST_QUARTERS_SQL, False),
 ]
 
 

@@ -280,3 +280,35 @@ def test_streamed_decoding_equals_in_memory(spark, request, scale):
     assert in_memory == streamed and sum(in_memory.values()) > 0
     members = sorted(map(tuple, arc.archive_members(archives).collect()))
     assert members == sorted(map(tuple, arc.archive_members(archives, single_pass_bytes=0).collect()))
+
+
+def read(spark, member: str, data: bytes):
+    """Lines of one archive with the given member (rows made up for the test)."""
+    lines = arc.read_lines(archives_df(spark, [("a/1T2025.zip", make_zip([(member, data)]))]))
+    return lines.collect()
+
+
+def test_short_lines_end_in_nulls(spark):
+    rows = read(spark, "a.csv", b"DATA;REG_ANS;DESCRICAO;VL_SALDO_FINAL\n2025-01-01;1;Eventos;1,00\n2025-01-01;2;Eventos\n2025-01-01;3\n")
+    assert sorted((r["reg_ans"], r["_description"], r["vl_saldo_final"]) for r in rows if r["reg_ans"] != "3") == [("1", "Eventos", "1,00"), ("2", "Eventos", None)]
+    assert [r["_description"] for r in rows if r["reg_ans"] == "3"] == [None]
+    with pytest.raises(Exception, match="1T2025.zip"):
+        read(spark, "a.csv", b"REG_ANS;DESCRICAO\n1;Eventos;too;many\n")
+
+
+def test_header_without_lines(spark):
+    assert read(spark, "a.csv", b"DATA;REG_ANS;DESCRICAO") == []
+    assert read(spark, "a.csv", b"DATA;REG_ANS;DESCRICAO\r\n") == []
+
+
+def test_empty_workbook_fails(spark):
+    with pytest.raises(Exception, match="no description column"):
+        read(spark, "a.xlsx", make_xlsx([]))
+
+
+def test_clashing_and_blank_headers_are_reported(spark):
+    archives = archives_df(spark, [("a/1T2025.zip", make_zip([("a.csv", b"REG ANS;REG_ANS;;DESCRICAO\n1;2;3;Eventos\n")]))])
+    columns = arc.header_columns(arc.archive_members(archives)).orderBy("position").collect()
+    assert [row["normalized"] for row in columns] == ["reg_ans", "reg_ans", "", "descricao"]
+    with pytest.raises(Exception, match="two header columns"):
+        arc.read_lines(archives).collect()

@@ -8,6 +8,7 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
+from ledgerflow.operators.aggregates import by_total
 from ledgerflow.plans import exports
 from ledgerflow.sinks import files
 
@@ -17,12 +18,12 @@ def sample(spark):
     rows = [("A, B", "SP", Decimal("1234.50"), Decimal("0.05"), None),
             ('Quote "Q"', "", Decimal("100000000.00"), Decimal("-1.00"), Decimal("0.00")),
             ("line\nbreak", None, Decimal("0.00"), Decimal("0.01"), Decimal("12.30"))]
-    return spark.createDataFrame(rows, "n string, s string, t decimal(18,2), m decimal(18,2), d decimal(18,2)")
+    return spark.createDataFrame(rows, "legal_name string, state string, total decimal(18,2), mean decimal(18,2), stddev decimal(18,2)")
 
 
 EXPECTED = ('\ufeffRazaoSocial,UF,TotalDespesas,MediaTrimestral,DesvioPadrao\n'
-            '"A, B",SP,1234.50,0.05,\n'
             '"Quote ""Q""","",100000000.00,-1.00,0.00\n'
+            '"A, B",SP,1234.50,0.05,\n'
             '"line\nbreak",,0.00,0.01,12.30\n')
 
 
@@ -38,7 +39,7 @@ def test_csv_file_bytes_and_overwrite(spark):
 
 def test_zip_has_one_deflated_member(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="export-"), "stats.zip")
-    files.write_zip_csv(sample(spark), target, "despesas.csv", exports.STATISTICS_HEADER, ordered=True)
+    files.write_zip_csv(sample(spark), target, "despesas.csv", exports.STATISTICS_HEADER, order=by_total())
     with zipfile.ZipFile(target) as book:
         infos = book.infolist()
         assert [i.filename for i in infos] == ["despesas.csv"]
@@ -50,5 +51,17 @@ def test_csv_read_back_keeps_null_and_empty(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="export-"), "stats.csv")
     exports.export_statistics(sample(spark), target)
     back = files.read_csv_text(spark, target).collect()
-    assert [r["UF"] for r in back] == ["SP", "", None]
-    assert [r["DesvioPadrao"] for r in back] == [None, "0.00", "12.30"]
+    assert [r["UF"] for r in back] == ["", "SP", None]
+    assert [r["DesvioPadrao"] for r in back] == ["0.00", None, "12.30"]
+
+
+def test_empty_results_replace_old_exports(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    none = sample(spark).where("false")
+    for _ in range(2):
+        assert exports.export_statistics(none, f"{folder}/stats.csv") == 0
+        files.write_zip_csv(none, f"{folder}/stats.zip", "stats.csv", exports.STATISTICS_HEADER)
+    with open(f"{folder}/stats.csv", encoding="utf-8-sig") as fh:
+        assert fh.read() == ",".join(exports.STATISTICS_HEADER) + "\n"
+    with zipfile.ZipFile(f"{folder}/stats.zip") as book:
+        assert book.read("stats.csv").decode("utf-8-sig") == ",".join(exports.STATISTICS_HEADER) + "\n"

@@ -12,7 +12,6 @@ CASES = [
     (N.operator_quarter_series, N.OPERATOR_QUARTER_SERIES_SQL),
     (N.late_republications, N.LATE_REPUBLICATIONS_SQL),
     (N.operator_share_by_state, N.OPERATOR_SHARE_BY_STATE_SQL),
-    (N.claims_growth_by_state, N.CLAIMS_GROWTH_BY_STATE_SQL),
     (N.account_hierarchy_check, N.ACCOUNT_HIERARCHY_CHECK_SQL),
 ]
 

@@ -32,3 +32,9 @@ def test_link_kinds(spark):
     got = {r["link"]: r["kind"] for r in page_links(pages).collect()}
     assert got == {"2025/": "year", "1T2025.zip": "archive", "../": "other",
                    "1T2025.ZIP": "other", "1T2025_retificado.zip": "other", "?C=M&O=A": "other"}
+
+
+def test_only_the_href_attribute_counts(spark):
+    html = """<a data-href='2023/' href='2024/'>x</a><a title="see href='no/'" HREF = "2025/">y</a><a data-href="2022/">z</a>"""
+    pages = spark.createDataFrame([("u/contabeis/", html)], "url string, html string")
+    assert sorted(row["link"] for row in page_links(pages).collect()) == ["2024/", "2025/"]
