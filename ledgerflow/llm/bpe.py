@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # look two characters ahead, white space one.
 LOOKAHEAD = 2
 
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 450_000
 REMEMBERED_PAIRS = 1_000_000
 LONGEST_REMEMBERED = 64
 
