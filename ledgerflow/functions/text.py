@@ -79,6 +79,11 @@ def has_visible_char(c) -> Column:
     return F.coalesce(_col(c).rlike(r"(?U)[^\s\x1c-\x1f]"), F.lit(False))
 
 
+def visible_text(c) -> Column:
+    """The text without the white space around it; null when nothing is left."""
+    return F.nullif(F.regexp_replace(_col(c), r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""), F.lit(""))
+
+
 def normalize_header(name: str) -> str:
     """Normalized ledger header: strip, lower-case, spaces to ``_``, then drop
     characters other than letters, digits and ``_`` (accented letters stay)."""

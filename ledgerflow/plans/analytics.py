@@ -47,15 +47,20 @@ def operator_growth(spark: SparkSession, folder: str) -> DataFrame:
     return agg.growth_by_name(facts(spark, folder))
 
 
-def top_growth(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
-    """The ``k`` legal names with the highest growth between their own first
-    and last quarters; single-quarter and flat names are left out."""
-    growth = (agg.growth_by_name(facts(spark, folder))
+def fastest_growing(facts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` legal names of ``facts`` with the highest growth percent."""
+    growth = (agg.growth_by_name(facts)
               .where(F.col("growth_percent").isNotNull())
               .select("legal_name", "growth_percent"))
     return agg.top_by(growth, "growth_percent", "legal_name", k)
 
 
+def top_growth(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` legal names with the highest growth between their own first
+    and last quarters; single-quarter and flat names are left out."""
+    return fastest_growing(facts(spark, folder), k)
+
+
 def above_average_operators(spark: SparkSession, folder: str) -> DataFrame:
     """How many legal names beat their quarter's mean fact in two or more quarters."""
     return agg.count_names_above(facts(spark, folder), 2)

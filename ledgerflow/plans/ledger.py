@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow import tables
 from ledgerflow.functions.cnpj import normalize_cnpj
 from ledgerflow.functions.money import MONEY, TOTAL, parse_comma_money
-from ledgerflow.functions.periods import label_quarter, label_year, period_from_path, year_text
+from ledgerflow.functions.periods import label, label_quarter, label_year, period_from_path, year_text
 from ledgerflow.functions.text import nfc
 from ledgerflow.operators import aggregates as agg
 from ledgerflow.operators.audit import stage_counts
@@ -22,7 +22,7 @@ from ledgerflow.operators.dedup import dedup_registry_by_cnpj
 from ledgerflow.operators.filters import claims_lines as keep_claims
 from ledgerflow.operators.filters import quality_filter
 from ledgerflow.operators.joins import bounded_broadcast, enrich_by_cnpj, identify_lines
-from ledgerflow.operators.latest import keep_latest
+from ledgerflow.operators.latest import latest_periods
 from ledgerflow.plans.sql_fragments import (CLAIMS_CTE, CONSOLIDATED_CTE, DEDUP_REGISTRY_CTE, KEYWORD_MATCH,
                                             comma_money, half_away_div, normalized_cnpj, period_in_path,
                                             valid_cnpj)
@@ -64,18 +64,14 @@ def typed_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
 def latest_lines(lines: DataFrame, n: int = 3) -> DataFrame:
     """Lines of the ``n`` newest periods present; lines without a period drop.
 
-    The period depends only on the file name, so the newest periods are found
-    from the distinct file names (one small aggregation over one column) and
-    lines are then kept by a join on the kept files, which are broadcast once
-    a count proves them few.
+    The newest periods come from one scan of the file names; every line is
+    then kept or dropped where it is read, by a broadcast of ``n`` rows.
     """
     period = period_from_path("source_file")
-    files = (lines.select("source_file").distinct()
-             .withColumn("period", period)
-             .withColumn("_year", label_year(period))
-             .withColumn("_quarter", label_quarter(period)))
-    kept = keep_latest(files, n, "_year", "_quarter").select("source_file", "period")
-    return lines.join(bounded_broadcast(kept), "source_file").select(*lines.columns, "period")
+    tagged = lines.withColumn("period", period)
+    newest = latest_periods(tagged.select(label_year("period").alias("_year"), label_quarter("period").alias("_quarter")), n, "_year", "_quarter")
+    kept = F.broadcast(newest.select(label("_year", "_quarter").alias("period")))
+    return tagged.join(kept, "period", "left_semi").select(*lines.columns, "period")
 
 
 def latest_quarter_lines(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -103,8 +99,10 @@ def line_totals(claims: DataFrame) -> DataFrame:
 def consolidate_totals(totals: DataFrame, registry: DataFrame) -> DataFrame:
     """Quarterly expenses per operator identity from per-id line totals
     (``line_totals``): the totals are joined to the registry by id and summed
-    per ``(cnpj, legal_name, period, year)``."""
-    identified = identify_lines(totals, registry)
+    per ``(cnpj, legal_name, period, year)``.  An id has one row per quarter by
+    then, so the join needs no guard against skew."""
+    ids = registry.select("registro_operadora", "cnpj", "razao_social")
+    identified = totals.join(ids, F.col("reg_ans") == F.col("registro_operadora"), "left")
     return (agg.consolidate(identified.select(
                 F.col("cnpj"), F.col("razao_social").alias("legal_name"), "period", "year", "amount"),
                 ["cnpj", "legal_name", "period", "year"], "amount", MONEY))

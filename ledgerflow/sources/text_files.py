@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sinks.files import NULL_SENTINEL
+from ledgerflow.sinks.files import BOM, NULL_SENTINEL
 
 # Text that spreadsheet-style readers treat as missing (exact case, untrimmed).
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -21,12 +21,18 @@ def _text_reader(spark: SparkSession, delimiter: str, encoding: str):
             .option("inferSchema", False))
 
 
+def text_encoding(spark: SparkSession, path: str) -> str:
+    """``UTF-8`` if every line of the file is valid in it, else ``ISO-8859-1``."""
+    broken = spark.read.text(path).where(~F.is_valid_utf8("value")).limit(1)
+    return "ISO-8859-1" if broken.count() else "UTF-8"
+
+
 def read_registry_file(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """The operator registry file: ``;``-separated Latin-1 text with a
     mixed-case header and doubled quotes.  Every column is text, named in
     lower case; a bare empty field is null and a quoted one ``''``."""
     df = _text_reader(spark, ";", encoding).csv(path)
-    return df.toDF(*[c.lower() for c in df.columns])
+    return df.toDF(*[c.lower().removeprefix(BOM) for c in df.columns])
 
 
 def read_by_header(spark: SparkSession, path: str, columns: dict[str, str],

@@ -13,6 +13,7 @@ LEDGER_ARCHIVES = "ledger_archives"
 OPERATOR_REGISTRY = "operator_registry"
 LISTING_PAGES = "listing_pages"
 EXPENSE_STAGING = "expense_staging"
+REGISTRY_SNAPSHOTS = "registry_snapshots"
 
 # The twenty text columns of the operator registry, in file order.
 REGISTRY_COLUMNS = [
@@ -56,6 +57,11 @@ def operator_registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, OPERATOR_REGISTRY)
 
 
+def registry_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every publication of the operator registry, all text but its time."""
+    return read_table(spark, folder, REGISTRY_SNAPSHOTS)
+
+
 def listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored directory-listing pages of ledger mirrors."""
     return read_table(spark, folder, LISTING_PAGES)
