@@ -62,8 +62,3 @@ def ratio_half_away(numerator, denominator, scale: int = 2, dtype: str = MONEY)
 def divide_half_away(total, count, dtype: str = MONEY) -> Column:
     """Mean of ``count`` values summing to ``total``, rounded half away to cents."""
     return ratio_half_away(total, count, 2, dtype)
-
-
-def round_half_away(c, scale: int = 2, dtype: str = MONEY) -> Column:
-    """Round a double or decimal half away from zero and cast."""
-    return F.round(_col(c), scale).cast(dtype)

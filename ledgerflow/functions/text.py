@@ -22,9 +22,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _joining_marks(letter: str) -> str:
+    """Pattern of combining marks of which NFC joins one with the ``letter`` before them.
+
+    A mark joins if no other of its combining class stands between.
+    """
+    marks = [chr(code) for code in range(0x300, 0x370)]
+    joining = [mark for mark in marks if not unicodedata.normalize("NFC", letter + mark).startswith(letter)]
+    written = lambda chosen: "".join(f"\\u{ord(mark):04x}" for mark in chosen)
+    return "|".join(
+        f"[\\p{{Mn}}&&[^{written(m for m in marks if unicodedata.combining(m) in (0, kind))}]]*"
+        f"[{written(m for m in joining if unicodedata.combining(m) == kind)}]"
+        for kind in sorted(set(map(unicodedata.combining, joining))))
+
+
 def keyword_pattern(keywords: list[str] = CLAIMS_KEYWORDS) -> str:
-    """Case-insensitive (Unicode-aware) pattern matching any keyword anywhere."""
-    return "(?iu)(" + "|".join(re.escape(k) for k in keywords) + ")"
+    """Case-insensitive pattern that finds any of the ASCII keywords in text as NFC would leave it.
+
+    NFC can only take a match away, by joining the keyword's last letter with
+    marks after it, so the text itself need not be normalized.
+    """
+    return "(?iu)(" + "|".join(f"{re.escape(k)}(?!{_joining_marks(k[-1]) or '(?!)'})" for k in keywords) + ")"
 
 
 def is_ascii(c) -> Column:
@@ -40,36 +58,9 @@ def nfc(c) -> Column:
     return F.when(col.isNull(), F.lit(None).cast("string")).when(is_ascii(col), col).otherwise(composed)
 
 
-def keyword_candidate(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
-    """The raw text matches a keyword, ignoring case (never null).
-
-    A necessary condition for a match of the NFC text: NFC can only remove
-    keyword matches (a combining mark after the last letter composes with it),
-    never create them.  Deterministic, so it stays in generated code.
-    """
-    return F.coalesce(_col(c).rlike(keyword_pattern(keywords)), F.lit(False))
-
-
-def keyword_confirmed(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
-    """For a candidate, whether the match survives NFC: always for ASCII text,
-    otherwise the normalized text is matched again."""
-    col = _col(c)
-    return is_ascii(col) | nfc(col).rlike(keyword_pattern(keywords))
-
-
 def contains_keyword(c, keywords: list[str] = CLAIMS_KEYWORDS) -> Column:
     """True when the NFC text contains a keyword, ignoring case; null never matches."""
-    return F.coalesce(keyword_candidate(c, keywords) & keyword_confirmed(c, keywords), F.lit(False))
-
-
-def keyword_filter(df, column: str, keywords: list[str] = CLAIMS_KEYWORDS):
-    """Rows whose ``column`` contains a keyword in NFC, ignoring case.
-
-    Written as two filters: the candidate test runs in generated code over
-    every row, the normalization check (a reflective ICU call) only over
-    candidates.
-    """
-    return df.where(keyword_candidate(column, keywords)).where(keyword_confirmed(column, keywords))
+    return F.coalesce(_col(c).rlike(keyword_pattern(keywords)), F.lit(False))
 
 
 def has_visible_char(c) -> Column:
@@ -97,8 +88,3 @@ def description_column(headers: list[str], hints: list[str] = DESCRIPTION_HINTS)
         if any(hint in h for hint in hints):
             return h
     return None
-
-
-def nfc_text(value: str | None) -> str | None:
-    """Python-side NFC for values handled inside tasks."""
-    return None if value is None else unicodedata.normalize("NFC", value)

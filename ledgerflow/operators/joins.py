@@ -1,7 +1,7 @@
 """Joins of ledger data to the operator registry.
 
-The registry is a dimension: it is broadcast only after a row count proves it
-small (``bounded_broadcast``); past the bound the line-level join is salted so
+The registry is a dimension: it is broadcast only after its measured size proves
+it small (``bounded_broadcast``); past the bound the line-level join is salted so
 that one hot registry id is spread over many tasks, and adaptive execution may
 still turn any shuffle join into a broadcast from measured sizes.
 """
@@ -9,44 +9,41 @@ still turn any shuffle join into a broadcast from measured sizes.
 from __future__ import annotations
 
 import weakref
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.cnpj import normalize_cnpj
+# Largest dimension that is broadcast, in bytes of its values as text.
+BROADCAST_BYTES = 100 << 20
 
-# Largest dimension, in rows, that is broadcast.  Joined registry projections
-# are a handful of short text columns, so this bounds the broadcast near 100 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+_MEASURED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
-_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
+def text_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df`` written as text, plus eight for each value.
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs ``limit(max_rows + 1).count()``: the scan stops early on a big input,
-    so the check costs little either way.  The answer is remembered for this
-    DataFrame object, so one job that joins the same registry several times
-    counts it once; a table read again is a new object and is counted anew.
+    Remembered for this DataFrame object, so one job that joins the same
+    registry several times measures it once; a table read again is a new object.
     """
-    known = _CHECKED.setdefault(df, {})
-    if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
+    if df not in _MEASURED:
+        sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8 for c in df.columns]
+        _MEASURED[df] = df.agg(F.sum(reduce(add, sizes))).first()[0] or 0
+    return _MEASURED[df]
 
 
 def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
-                      max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      max_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its size is proven small.
 
-    ``bound_source`` is a table whose row count bounds ``df``'s (for example the
-    raw registry for a deduplicated registry); counting it avoids evaluating
+    ``bound_source`` is a table at least as large as ``df`` (for example the
+    raw registry for a deduplicated registry); measuring it avoids evaluating
     ``df`` twice.  Past the bound ``df`` is returned unchanged.
     """
-    probe = df if bound_source is None else bound_source
-    return F.broadcast(df) if has_at_most(probe, max_rows) else df
+    limit = BROADCAST_BYTES if max_bytes is None else max_bytes
+    return F.broadcast(df) if text_bytes(df if bound_source is None else bound_source) <= limit else df
 
 
 # Salts used when a registry join cannot be broadcast: the hot key's lines
@@ -76,22 +73,16 @@ def identify_lines(lines: DataFrame, registry: DataFrame,
 
     Adds ``registro_operadora``, ``cnpj`` and ``razao_social``.  A repeated
     registry id repeats its lines; a null id matches nothing; unmatched lines
-    keep null identity.  The registry projection is broadcast when a count
-    proves it small; otherwise the join is salted so that a hot registry id
+    keep null identity.  The registry projection is broadcast when its
+    measured size is small; otherwise the join is salted so that a hot registry id
     does not land in one task.
     """
     ids = registry.select("registro_operadora", "cnpj", "razao_social")
-    if broadcast and has_at_most(registry, BROADCAST_ROW_LIMIT):
+    if broadcast and text_bytes(registry) <= BROADCAST_BYTES:
         return lines.join(F.broadcast(ids), F.col(id_column) == F.col("registro_operadora"), "left")
     return salted_left_join(lines, ids, id_column, "registro_operadora")
 
 
-def registry_by_cnpj(registry: DataFrame) -> DataFrame:
-    """Registry rows keyed by normalized CNPJ, null CNPJs dropped."""
-    return (registry.withColumn("cnpj_key", normalize_cnpj("cnpj"))
-            .where(F.col("cnpj_key").isNotNull()))
-
-
 def enrich_by_cnpj(expenses: DataFrame, dedup_registry: DataFrame,
                    raw_registry: DataFrame | None = None,
                    cnpj_column: str = "cnpj") -> DataFrame:

@@ -21,8 +21,7 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_first_member(spark: SparkSession, folder: str) -> DataFrame:
     """The data member the ledger reader uses in each archive."""
-    members = arc.archive_members(tables.ledger_archives(spark, folder))
-    return members.select("path", "member", "kind", "member_bytes")
+    return arc.data_members(tables.ledger_archives(spark, folder))
 
 
 def csv_encoding_fallback(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,3 +40,13 @@ def test_salted_join_equals_broadcast_join(spark, small):
     assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
     unbroadcast = identify_lines(lines, registry, broadcast=False)
     assert unbroadcast.count() == plain.count()
+
+
+def test_broadcast_is_decided_by_size(spark):
+    from ledgerflow.operators.joins import bounded_broadcast, text_bytes
+
+    rows = spark.createDataFrame([(1, "abc"), (2, None)], "id int, name string")
+    assert text_bytes(rows) == 4 * 8 + 1 + 1 + 3
+    assert text_bytes(rows.limit(0)) == 0
+    assert bounded_broadcast(rows, max_bytes=36) is rows
+    assert bounded_broadcast(rows, max_bytes=37) is not rows

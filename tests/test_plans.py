@@ -60,5 +60,9 @@ def test_keyword_regex_runs_in_generated_code(spark, small):
         plan = plan_of(ledger.claims_lines(spark, small))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    regex_filters = [line for line in plan.splitlines() if re.search(r"Filter coalesce\(RLIKE", line)]
-    assert regex_filters and all(re.search(r"\*\(\d+\) Filter", line) for line in regex_filters)
+    filters = [line for line in plan.splitlines() if "RLIKE" in line and re.search(r"\bFilter ", line)]
+    assert filters and all(re.search(r"\*\(\d+\) Filter", line) for line in filters)
+
+
+def test_filters_on_claims_lines_reach_the_scan(spark, small):
+    assert "EqualTo(reg_ans,1)" in plan_of(ledger.claims_lines(spark, small).where("reg_ans = '1'"))
