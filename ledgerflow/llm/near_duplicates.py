@@ -3,14 +3,16 @@
 Each distinct shingle set gets a sketch: registers that hold, on an exponential
 scale, how small the smallest of its hashes is.  Sketches of parts merge by
 maximum, and two sets agree in a register about as often as they share
-shingles.  Texts that agree in a whole band of registers become candidates; the
-likelihood of how their registers compare rules out most chance meetings.
-What is left forms small clusters in which full shingle sets are compared.
+shingles.  Texts that agree in a whole band of registers become candidates.
+Where few texts meet in a band, the likelihood of how their registers compare
+rules out most chance pairs; where many meet, all of similar size stay together.
+What is left forms clusters in which full shingle sets are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ BANDS, BAND_REGISTERS = 48, 5
 SCALE_BASE = 1.001          # registers count steps of this factor
 SCALE_START = 4000          # register value of a minimum of 1
 LEAST_ESTIMATE = 0.5        # estimated similarity of candidates worth comparing
+CROWD = 8                   # sets in one band beyond which pairs are not looked at one by one
 BLOCK_SHINGLES = 4_000_000  # shingles compared at once in a task
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * BAND_REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,13 +95,15 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
 
     Starts from one set, compares it with all not yet reached, goes on from
     those it reaches.  A reached set is never compared as a target again, so a
-    dense group costs little more than reading it.
+    dense group costs little more than reading it.  Sets with too few shingles
+    that any other set has are like none and left out first.
     """
     sizes = np.array([len(s) for s in sets])
     flat = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(len(flat) + 1, bool)
-    rest, rest_flat, links = np.arange(len(sets)), flat, []
+    able = 100 * np.add.reduceat((np.bincount(flat) > 1)[flat], bounds[:-1], dtype=np.int64) >= percent * sizes
+    rest, rest_flat, links = np.flatnonzero(able), flat[np.repeat(able, sizes)], []
     while len(rest):
         queue = [int(rest[0])]
         rest, rest_flat = rest[1:], rest_flat[sizes[rest[0]]:]
@@ -133,43 +138,62 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return map_batches(docs, convert, "id long, n_shingles long, digest binary, registers binary")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between sets that share a band and look similar by their registers.
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between sets that share a band, each end a struct of ``class`` and ``id``.
 
-    All sets of a band are linked to its smallest id, so a band that many share
-    gives one link for each, not one for each pair.
+    Sets with ``percent`` in common are in one size class or in adjacent ones.
+    A link belongs to the higher class of its ends, so that clusters do not
+    grow across sizes.  In a band of few sets every pair is a link if it looks
+    similar by its registers.  In a crowded band the sets of two adjacent
+    classes are all linked to their smallest id: one link for each, not one for
+    each pair.  Those links stay however the smallest id looks, because the
+    others may be similar to each other and not to it.
     """
     width = 2 * BAND_REGISTERS
     bands = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {width} + 1, {width})))")
-    members = sets.select("id", F.explode(bands).alias("band"))
-    first = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("band", "first")
-    links = members.join(first, "band").where("id > first").select("id", "first").distinct()
+    size_class = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.01)).cast("int")
+    members = sets.select("id", size_class.alias("class"), F.explode(bands).alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(members.join(shared, "band"), "band-members")
+
+    each = members.where(F.col("members") <= CROWD).groupBy("band").agg(F.collect_list(F.struct("id", "class")).alias("m"))
+    links = each.select(F.expr(
+        "inline(flatten(transform(m, x -> transform(filter(m, y -> y.id < x.id and abs(y.class - x.class) <= 1), "
+        "y -> struct(x.id as id, y.id as first, greatest(x.class, y.class) as class)))))")).distinct()
     side = lambda name, own: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"size_{own}"), F.col("registers").alias(f"registers_{own}"))
-    pairs = links.join(side("id", "a"), "id").join(side("first", "b"), "first").select("id", "first", "size_a", "size_b", "registers_a", "registers_b")
+    pairs = links.join(side("id", "a"), "id").join(side("first", "b"), "first").select(
+        "id", "first", "size_a", "size_b", "registers_a", "registers_b", "class")
+
+    crowded = members.where(F.col("members") > CROWD).select("band", "id", F.col("class").alias("own"), F.explode(F.expr("array(class, class + 1)")).alias("class"))
+    first = crowded.groupBy("band", "class").agg(F.min("id").alias("first"), F.max("own").alias("highest")).where("highest = class")
+    together = crowded.join(first, ["band", "class"]).where("id > first").select("id", "first", "class").distinct()
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ends = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(6)], ["id", "first", "class"])
         if not batch.num_rows:
-            return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"])
+            return ends
         a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(batch.num_rows, -1) for i in (4, 5))
         likely = estimated_similarity(a, b, batch.column(2).to_numpy(), batch.column(3).to_numpy()) >= LEAST_ESTIMATE
-        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(likely))
+        return ends.filter(pa.array(likely))
 
-    return map_batches(pairs, convert, "a long, b long")
+    return map_batches(pairs, convert, "id long, first long, class int").unionByName(together).select(
+        F.struct("class", "id").alias("a"), F.struct("class", F.col("first").alias("id")).alias("b"))
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links between texts of one cluster whose full shingle sets have enough in common.
 
+    A text may be in the clusters of two size classes.
     A cluster too large for one task is cut into blocks, and every two blocks
     are compared together.
     """
-    sized = clusters.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
+    sized = clusters.join(sets.select("id", "n_shingles"), "id")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.expr("filter(sequence(0L, blocks - 1), b -> b <> own)"))
     placed = sized.join(blocks, "component").withColumn("own", own).select(
-        F.col("node").alias("id"), "component", F.transform(others, lambda b: F.struct(F.least("own", b).alias("i"), F.greatest("own", b).alias("j"))).alias("pairs"))
+        "id", "component", F.transform(others, lambda b: F.struct(F.least("own", b).alias("i"), F.greatest("own", b).alias("j"))).alias("pairs"))
 
     def shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(text).tobytes() for text in text_bytes(batch.column(1))]
@@ -214,7 +238,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketches = stored(_sketches(docs), "sketches")
     smallest = F.min(F.struct("id", "n_shingles", "registers")).alias("s")
     sets = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(smallest).select("digest", "s.*"), "shingle-sets")
-    clusters = stored(components(_candidates(sets)), "clusters")
+    clusters = stored(components(_candidates(sets, percent)).select("node.id", F.xxhash64("component").alias("component")), "clusters")
     found = components(_confirmed(docs, sets, clusters, percent))
     groups = sets.join(found, sets["id"] == found["node"], "left").select("digest", F.coalesce("component", "id").alias("group"))
     return sketches.select("id", "n_shingles", "digest").join(groups, "digest", "left").select(

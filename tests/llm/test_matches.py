@@ -35,9 +35,10 @@ def docs(spark):
     return spark.createDataFrame([(i, text, 0) for i, text in enumerate(corpus())], "doc_id long, text string, n_shingles int").repartition(4)
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 300])
-def test_near_duplicates(docs, monkeypatch, block):
+@pytest.mark.parametrize("block, crowd", [(near_duplicates.BLOCK_SHINGLES, near_duplicates.CROWD), (300, near_duplicates.CROWD), (300, 1)])
+def test_near_duplicates(docs, monkeypatch, block, crowd):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     sets = []
     for text in corpus():
         words = (text or "").lower().split()
@@ -52,6 +53,21 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("crowd", [near_duplicates.CROWD, 2])
+def test_candidates_behind_a_dissimilar_text(spark, monkeypatch, crowd):
+    """Two similar sets meet in one band only, where the smallest id belongs to a longer set unlike both."""
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    short = np.arange(1000, 1000 + near_duplicates.BANDS * near_duplicates.BAND_REGISTERS).astype("<u2")
+    similar, longer = short.copy(), short + np.uint16(700)
+    similar[near_duplicates.BAND_REGISTERS::near_duplicates.BAND_REGISTERS] += 300
+    longer[:near_duplicates.BAND_REGISTERS] = short[:near_duplicates.BAND_REGISTERS]
+    rows = [(1, 600, bytearray(longer.tobytes())), (2, 300, bytearray(short.tobytes())), (3, 310, bytearray(similar.tobytes()))]
+    sets = spark.createDataFrame(rows, "id long, n_shingles long, registers binary")
+    found = components(near_duplicates._candidates(sets, 75)).collect()
+    groups = [{row.component for row in found if row.node.id == number} for number in (2, 3)]
+    assert groups[0] & groups[1]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(101, 100), (101, 101)], "a long, b long")
     found = {row.node: row.component for row in components(links).collect()}
