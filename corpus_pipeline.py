@@ -3,6 +3,9 @@
 Each stage takes the documents its predecessor kept and returns those it keeps,
 with the same columns; the last returns the packed pieces.  Stages run on their
 own: what one returns is written as Parquet and read back for the next.
+
+Document ids may repeat or be null: stages that bring results back to their
+documents number the rows themselves.
 """
 
 from __future__ import annotations
@@ -20,6 +23,14 @@ from ledgerflow.llm.tokens import TOKENIZER_FILE, tokenizer_path
 from ledgerflow.tables import read_table
 
 
+ROW = "row number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number per row, stored so that every later read sees the same one."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the text replaced and counted again."""
     changed = docs.withColumn("text", F.expr(text))
@@ -38,15 +49,19 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, null last."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = (near_duplicates(rows, key=ROW).join(rows.select(ROW, "doc_id"), ROW)
+            .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first").getField(ROW).alias(ROW)))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that occur elsewhere as well."""
-    changed = remove_repeats(docs, as_text=True).where("n_removed > 0").select("doc_id", "kept")
-    return _with_text(docs.join(changed, "doc_id", "left"), "coalesce(kept, text)").select(*docs.columns)
+    rows = _numbered(docs)
+    changed = remove_repeats(rows, key=ROW, as_text=True).where("n_removed > 0").select(ROW, "kept")
+    return _with_text(rows.join(changed, ROW, "left"), "coalesce(kept, text)").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
