@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import pytest
 import tiktoken
@@ -101,6 +102,27 @@ def test_licenses(spark):
     assert found[2].notices == ["MIT"] and found[3].notices == [] and found[4].digest is None
 
 
+def test_usual_license_files(spark):
+    """Licence files with title, an invented holder and other line breaks."""
+    folder = licenses.Path(licenses.__file__).parent
+    titles = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+    names = sorted(path.stem for path in folder.glob("*.txt"))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", *titles} <= set(names)
+    texts = []
+    for name in names:
+        text = (folder / f"{name}.txt").read_text()
+        if name in titles:
+            for width in range(40, 100):
+                wrapped = "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+                texts += [(name, f"{titles[name]}\n\nCopyright (c) 2020, Jane Roe\nAll rights reserved.\n\n{wrapped}"), (name, f"Copyright Jane Roe\n\n{wrapped.upper()}")]
+        else:
+            texts += [(name, text), (name, text.upper())]
+    texts.append((None, "MIT License"))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs, licenses.known_licenses()))
+    assert [found[i].license for i in range(len(texts))] == [name for name, _ in texts]
+
+
 def test_url_rules(spark):
     cases = {"http://A.Example.org/es/x?y": ("a.example.org", "/es/x", "example.org/es/"), "https://x.org/q": ("x.org", "/q", "org/"),
              "http://xorg/es/": ("xorg", "/es/", None), "x.org/es": ("", "", None), "http://b.com#/fr/": ("b.com", "", None),
