@@ -15,23 +15,25 @@ from .rows import stored
 
 # A line is boilerplate on more than this share of a site's pages ...
 BOILERPLATE_RATIO = 0.08
-# ... if that is at least so many pages; fewer prove nothing about a small site.
-LEAST_PAGES = 10
+# ... if that is at least so many pages, the fewest that show a habit.
+LEAST_PAGES = 3
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per site the hashes of its boilerplate lines: ``site``, ``lines`` (array of long).
 
-    A page counts once per line however often it repeats it.  Lines are
+    A page counts once per line however often it repeats it, and pages of one
+    site with the same text count as one.  Lines are
     compared without surrounding white space; blank lines never count.  At most
     lines-per-page / ratio lines of a site can pass, so the arrays stay small
     however many pages a site has.
     """
-    pages = docs.select(F.col(site).alias("site"), F.col(text).alias("text"))
     lines = F.expr("array_distinct(transform(filter(split(text, '\\n', -1), l -> trim(BOTH ' \\t\\r' FROM l) <> ''), "
                    "l -> xxhash64(trim(BOTH ' \\t\\r' FROM l))))")
-    seen = pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+    pages = (docs.select(F.col(site).alias("site"), F.col(text).alias("text"))
+             .select("site", F.xxhash64("text").alias("page"), lines.alias("lines")).dropDuplicates(["site", "page"]))
+    seen = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     common = seen.where(F.col("n") >= least_pages).join(totals, F.col("total").isNotNull() & seen["site"].eqNullSafe(totals["site"]))
     return (common.where(F.col("n") > ratio * F.col("total"))

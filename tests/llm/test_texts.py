@@ -60,6 +60,14 @@ def test_site_lines(spark):
     assert len(found) == 443
 
 
+def test_lines_of_small_sites(spark):
+    """A menu on every page goes however few there are; copies of one page prove nothing."""
+    rows = [("a", f"menu\nown {i}") for i in range(4)] + [("b", "one page\ncopied")] * 5 + [("c", f"text {i}\n{'rare' if i < 4 else i}") for i in range(60)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string")
+    found = by_id(site_lines.drop_boilerplate(docs))
+    assert [found[i].text for i in range(len(rows))] == [f"own {i}" for i in range(4)] + [text for _, text in rows[4:]]
+
+
 def test_tokens_match_the_libraries(docs):
     path = tokens.tokenizer_path(tokens.RANKS_FILE)
     ranks = text_encoder(read(tokens.RANKS_FILE)).vocabulary.ids
