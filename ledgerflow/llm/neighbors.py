@@ -49,8 +49,8 @@ class PrefixForest:
         self.keys = np.take_along_axis(keys.T, self.order, axis=1)
         self.wanted = max(1, math.ceil(CANDIDATE_SHARE * len(vectors)))
 
-    def candidates(self, queries: np.ndarray) -> list[np.ndarray]:
-        """Positions of the vectors to compare with each query."""
+    def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
+        """Positions of the vectors to compare with each query: ``least`` different ones, or all if there are fewer."""
         keys = hash_keys(queries)
         low = np.empty((len(queries), len(self.keys)), np.int64)
         high, pending = low.copy(), np.arange(len(queries))
@@ -59,7 +59,8 @@ class PrefixForest:
             for tree, sorted_keys in enumerate(self.keys):
                 low[pending, tree] = np.searchsorted(sorted_keys, first[:, tree])
                 high[pending, tree] = np.searchsorted(sorted_keys, first[:, tree] + (1 << free))
-            pending = pending[(high[pending] - low[pending]).sum(axis=1) < self.wanted]
+            matches = high[pending] - low[pending]  # a tree holds each vector once
+            pending = pending[(matches.sum(axis=1) < self.wanted) | (matches.max(axis=1) < least)]
             if not len(pending):
                 break
         found = []
@@ -90,7 +91,7 @@ def search_block(rows: pa.Table, k: int) -> pa.Table:
     found: list[tuple[int, int, float]] = []
     if len(order) and len(queries):
         forest = PrefixForest(base / base_lengths[:, None])
-        for query, near in zip(queries, forest.candidates(vectors[queries] / lengths[queries, None])):
+        for query, near in zip(queries, forest.candidates(vectors[queries] / lengths[queries, None], k + 1)):
             near = near[base_ids[near] != ids[query]]
             scores = (base[near] * vectors[query]).sum(axis=1) / (base_lengths[near] * lengths[query])
             best = np.argsort(-scores, kind="stable")[:k]

@@ -132,6 +132,17 @@ def test_neighbors(spark):
     assert hits >= 0.9 * 5 * len(got)
 
 
+@pytest.mark.parametrize("size, copies", [(2, 0), (6, 0), (50, 0), (200, 3)])
+def test_neighbors_in_small_tables(spark, size, copies):
+    """Invented vectors: too few for a search to stop at the query or its copies."""
+    vectors = np.random.default_rng(size).standard_normal((size, 16))
+    vectors[1:1 + copies] = vectors[0]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbors.nearest(frame, frame.where("vec_id = 0")).collect()
+    assert sorted(row["rank"] for row in found) == list(range(1, min(5, size - 1) + 1))
+    assert all(row.vec_id != 0 for row in found)
+
+
 def test_packing(spark):
     texts = [None, "", *("token " * n for n in (1, 5, 700, 900, 1300, 2046, 2047, 2048, 5000))] * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
