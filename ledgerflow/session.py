@@ -15,7 +15,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -85,6 +85,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` below the shared folder and read it back.
+
+    Steps that read a result several times start from the files, also after
+    an executor was lost.
+    """
+    path = run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def path_exists(path: str) -> bool:
     """Whether ``path`` exists, for local paths and Arrow file-system URIs."""
     if "://" in path and not path.startswith("file:"):
