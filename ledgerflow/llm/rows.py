@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ..session import run_dir, ship_package
+from ..session import ship_package, stored
 
 
 def map_batches(frame: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
@@ -38,14 +38,3 @@ def list_array(values: pa.Array, lengths: list[int]) -> pa.ListArray:
     for length in lengths:
         offsets.append(offsets[-1] + length)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` below the shared checkpoint folder and read it back.
-
-    Steps that read a result several times start from the files, also after
-    an executor was lost.
-    """
-    path = run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
