@@ -48,10 +48,12 @@ def growth_by(facts: DataFrame, key: str = "legal_name") -> DataFrame:
     ``growth_percent`` is ``(last - first) / first * 100`` rounded half away
     from zero to two places, null unless ``first > 0`` and ``first != last``.
     """
-    totals = (facts.groupBy(key, "year", "quarter")
-              .agg(F.sum("amount").alias("total"))
-              .withColumn("_ord", ordinal("year", "quarter")))
-    per_key = totals.groupBy(key).agg(
+    return growth_of_totals(facts.groupBy(key, "year", "quarter").agg(F.sum("amount").alias("total")), key)
+
+
+def growth_of_totals(totals: DataFrame, key: str = "legal_name") -> DataFrame:
+    """The same from quarterly totals: one ``total`` per ``key``, ``year`` and ``quarter``."""
+    per_key = totals.withColumn("_ord", ordinal("year", "quarter")).groupBy(key).agg(
         F.min("_ord").alias("_first_ord"),
         F.max("_ord").alias("_last_ord"),
         F.min_by("total", "_ord").alias("first_total"),
@@ -120,11 +122,63 @@ def count_names_above(facts: DataFrame, min_quarters: int = 2) -> DataFrame:
     return per_name.agg(F.count_if(F.col("n") >= min_quarters).cast("bigint").alias("operators"))
 
 
+def quarter_summary(facts: DataFrame) -> DataFrame:
+    """Per ``(legal_name, year, quarter)``: the ``total`` and whether a fact is ``above`` its quarter's exact mean.
+
+    What growth and above-average questions need of a quarter; it depends on
+    that quarter's facts alone.
+    """
+    means = facts.groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"))
+    return (facts.join(F.broadcast(means), ["year", "quarter"])  # at most one row per well-formed label
+            .groupBy("legal_name", "year", "quarter")
+            .agg(F.sum("amount").cast("decimal(25,2)").alias("total"),
+                 F.bool_or(F.col("amount") * F.col("_n") > F.col("_sum")).alias("above")))
+
+
+def count_names_above_in(summary: DataFrame, min_quarters: int = 2) -> DataFrame:
+    """``count_names_above`` from quarter summaries."""
+    quarters = summary.groupBy("legal_name").agg(F.count_if("above").alias("n"))
+    return quarters.agg(F.count_if(F.col("n") >= min_quarters).alias("operators"))
+
+
+def partial_state_stats(enriched: DataFrame, name: str = "legal_name", state: str = "state", amount: str = "amount") -> DataFrame:
+    """Per ``(legal_name, state)``, both non-null: ``amounts``, their ``total`` and squared ``deviations`` from their mean.
+
+    Parts of a table summed up separately are combined by ``merge_state_stats``.
+    """
+    return (enriched.where(F.col(name).isNotNull() & F.col(state).isNotNull())
+            .groupBy(F.col(name).alias("legal_name"), F.col(state).alias("state"))
+            .agg(F.count(amount).alias("amounts"), F.sum(amount).cast("decimal(25,2)").alias("total"),
+                 (F.var_pop(amount) * F.count(amount)).alias("deviations")))
+
+
+def merge_state_stats(parts: DataFrame) -> DataFrame:
+    """The statistics of ``operator_state_stats`` from partial ones.
+
+    A part's deviations are moved from its own mean to the common one by its
+    number of amounts times the squared distance of the two.
+    """
+    merged = parts.groupBy("legal_name", "state").agg(
+        F.sum("amounts").alias("_n"), F.sum("total").cast("decimal(25,2)").alias("_total"),
+        F.collect_list(F.struct("amounts", "total", "deviations")).alias("_parts"))
+    squares = F.expr("aggregate(_parts, 0D, (sum, part) -> sum + part.deviations + part.amounts "
+                     "* pow(cast(part.total / part.amounts - _total / _n as double), 2))")
+    return merged.select(
+        "legal_name", "state", F.col("_total").cast("decimal(18,2)").alias("total"),
+        divide_half_away("_total", "_n").alias("mean"),
+        F.when(F.col("_n") > 1, F.round(F.sqrt(squares / (F.col("_n") - 1)), 2)).cast("decimal(18,2)").alias("stddev"))
+
+
 def operator_state_stats(enriched: DataFrame, name: str = "legal_name",
-                         state: str = "state", amount: str = "amount") -> DataFrame:
-    """Per ``(name, state)``, both non-null: total, mean and sample standard
-    deviation of amounts (null for one row), rounded half away to cents."""
-    grouped = (enriched.where(F.col(name).isNotNull() & F.col(state).isNotNull())
+                         state: str = "state", amount: str = "amount", keep_null_keys: bool = False) -> DataFrame:
+    """Per ``(name, state)``: total, mean and sample standard deviation of
+    amounts (null for one row), rounded half away to cents.
+
+    Rows without a name or state are left out, or form groups of their own
+    with ``keep_null_keys``, so that totals add up to all expenses.
+    """
+    known = F.lit(keep_null_keys) | (F.col(name).isNotNull() & F.col(state).isNotNull())
+    grouped = (enriched.where(known)
                .groupBy(name, state)
                .agg(F.sum(amount).alias("_total"), F.count(amount).alias("_n"),
                     F.stddev_samp(amount).alias("_sd")))

@@ -1,9 +1,10 @@
 """Joins of ledger data to the operator registry.
 
-The registry is a dimension: it is broadcast only after its measured size proves
-it small (``bounded_broadcast``); past the bound the line-level join is salted so
-that one hot registry id is spread over many tasks, and adaptive execution may
-still turn any shuffle join into a broadcast from measured sizes.
+Single ledger lines are joined to a broadcast registry only after the joined
+columns' measured size proves them small; past the bound that join is salted so
+that one hot registry id is spread over many tasks.  Joins of summed-up expenses
+are left to adaptive execution, which broadcasts the registry's identities when
+their shuffled size turns out small, without a scan of its own.
 """
 
 from __future__ import annotations
@@ -34,16 +35,10 @@ def text_bytes(df: DataFrame) -> int:
     return _MEASURED[df]
 
 
-def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
-                      max_bytes: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is proven small.
-
-    ``bound_source`` is a table at least as large as ``df`` (for example the
-    raw registry for a deduplicated registry); measuring it avoids evaluating
-    ``df`` twice.  Past the bound ``df`` is returned unchanged.
-    """
+def bounded_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small; past the bound it is returned unchanged."""
     limit = BROADCAST_BYTES if max_bytes is None else max_bytes
-    return F.broadcast(df) if text_bytes(df if bound_source is None else bound_source) <= limit else df
+    return F.broadcast(df) if text_bytes(df) <= limit else df
 
 
 # Salts used when a registry join cannot be broadcast: the hot key's lines
@@ -78,14 +73,13 @@ def identify_lines(lines: DataFrame, registry: DataFrame,
     does not land in one task.
     """
     ids = registry.select("registro_operadora", "cnpj", "razao_social")
-    if broadcast and text_bytes(registry) <= BROADCAST_BYTES:
-        return lines.join(F.broadcast(ids), F.col(id_column) == F.col("registro_operadora"), "left")
+    small = bounded_broadcast(ids) if broadcast else ids
+    if small is not ids:
+        return lines.join(small, F.col(id_column) == F.col("registro_operadora"), "left")
     return salted_left_join(lines, ids, id_column, "registro_operadora")
 
 
-def enrich_by_cnpj(expenses: DataFrame, dedup_registry: DataFrame,
-                   raw_registry: DataFrame | None = None,
-                   cnpj_column: str = "cnpj") -> DataFrame:
+def enrich_by_cnpj(expenses: DataFrame, dedup_registry: DataFrame, cnpj_column: str = "cnpj") -> DataFrame:
     """Left join expenses (with a normalized ``cnpj_column``) to a registry that
     has one row per normalized CNPJ (``cnpj``), adding ``registry_id``,
     ``modality`` and ``state``.  Every expense row appears exactly once."""
@@ -94,6 +88,5 @@ def enrich_by_cnpj(expenses: DataFrame, dedup_registry: DataFrame,
         F.col("registro_operadora").alias("registry_id"),
         F.col("modalidade").alias("modality"),
         F.col("uf").alias("state"))
-    dims = bounded_broadcast(dims, raw_registry)
     return (expenses.join(dims, F.col(cnpj_column) == F.col("_cnpj"), "left")
             .drop("_cnpj"))

@@ -1,10 +1,9 @@
 """Surrogate keys for loaded rows.
 
-``monotonically_increasing_id`` is unique across partitions without a shuffle
-or a single-task numbering pass; adding an offset above the table's current
-largest id keeps ids unique when rows are appended.  Where ids must not have
-gaps, the same numbers are stored first and each partition's rows are then
-moved down to follow those of the partitions before it.
+``monotonically_increasing_id`` numbers the rows of each task without a shuffle
+or a single-task pass, but leaves gaps between tasks.  So the rows are stored
+with those numbers first, and each partition's rows are then moved down to
+follow those of the partitions before it.
 """
 
 from __future__ import annotations
@@ -19,11 +18,6 @@ from ledgerflow.session import stored
 _PARTITION_BITS = 33  # monotonically_increasing_id counts rows below this bit and partitions above it
 
 
-def with_surrogate_id(df: DataFrame, offset: int = 0, column: str = "id") -> DataFrame:
-    """Prepend a unique bigint ``column``; values start above ``offset``."""
-    return df.select((F.monotonically_increasing_id() + F.lit(offset + 1)).alias(column), *df.columns)
-
-
 def with_consecutive_id(df: DataFrame, offset: int = 0, column: str = "id", order: list[Column] = ()) -> DataFrame:
     """Prepend a bigint ``column`` that counts the rows from ``offset + 1`` without gaps.
 
@@ -43,11 +37,3 @@ def with_consecutive_id(df: DataFrame, offset: int = 0, column: str = "id", orde
     moved = F.broadcast(df.sparkSession.createDataFrame(moves, "`its partition` bigint, `its move` bigint"))
     return (rows.join(moved, partition == F.col("its partition"))
             .select((F.col(place) + F.col("its move")).alias(column), *df.columns))
-
-
-def next_offset(existing: DataFrame | None, column: str = "id") -> int:
-    """The largest id already in ``existing`` (0 for none)."""
-    if existing is None:
-        return 0
-    top = existing.agg(F.max(column)).first()[0]
-    return int(top) if top is not None else 0

@@ -49,10 +49,13 @@ def operator_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def fastest_growing(facts: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` legal names of ``facts`` with the highest growth percent."""
-    growth = (agg.growth_by_name(facts)
-              .where(F.col("growth_percent").isNotNull())
-              .select("legal_name", "growth_percent"))
-    return agg.top_by(growth, "growth_percent", "legal_name", k)
+    return largest_growth(agg.growth_by_name(facts), k)
+
+
+def largest_growth(growth: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` legal names with the highest growth percent."""
+    known = growth.where(F.col("growth_percent").isNotNull()).select("legal_name", "growth_percent")
+    return agg.top_by(known, "growth_percent", "legal_name", k)
 
 
 def top_growth(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:

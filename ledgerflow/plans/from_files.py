@@ -3,14 +3,15 @@ the registry file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cnpj import normalize_cnpj
-from ledgerflow.functions.money import AMOUNT, MONEY, TOTAL
+from ledgerflow.functions.money import AMOUNT
 from ledgerflow.functions.periods import label_quarter, label_year
 from ledgerflow.operators import aggregates as agg
 from ledgerflow.plans import analytics, expenses, ingest, ledger, pipeline, warehouse
+from ledgerflow.plans.quarterly import answers
 from ledgerflow.session import run_dir
 from ledgerflow.sinks import warehouse as wh
 from ledgerflow.sources import archives as arc
@@ -44,18 +45,6 @@ def consolidated_facts(consolidated: DataFrame) -> DataFrame:
         F.col("amount").cast(AMOUNT).alias("amount"))
 
 
-def answers(facts: DataFrame, statistics: DataFrame) -> DataFrame:
-    """The three analytical questions in one table: ``question``, ``rank``, ``name``, ``value``, ``mean``."""
-    def ranked(question: str, rows: DataFrame, value: str, name: str, mean: str = "null") -> DataFrame:
-        order = Window.orderBy(F.desc_nulls_first(value), F.expr(name))  # a handful of rows
-        return rows.select(F.lit(question).alias("question"), F.row_number().over(order).alias("rank"),
-                           F.expr(name).cast("string").alias("name"), F.col(value).cast(TOTAL).alias("value"), F.expr(mean).cast(MONEY).alias("mean"))
-
-    return (ranked("top_growth", analytics.fastest_growing(facts), "growth_percent", "legal_name")
-            .unionByName(ranked("top_states", expenses.largest_states(statistics), "total", "state", "mean"))
-            .unionByName(ranked("above_average_operators", agg.count_names_above(facts), "operators", "null")))
-
-
 def load_and_answer(spark: SparkSession, archive_folder: str, registry_file: str, target: str | None = None) -> DataFrame:
     """Load the warehouse from the files and answer its analytical questions.
 
@@ -69,5 +58,7 @@ def load_and_answer(spark: SparkSession, archive_folder: str, registry_file: str
     consolidated = spark.read.parquet(path)
     warehouse.load_all(spark, root, warehouse.operator_rows(registry), consolidated_facts(consolidated),
                        ledger.expense_statistics(consolidated, registry))
-    tables = wh.warehouse_tables(root)
-    return answers(wh.read_table(spark, tables["consolidated"]), wh.read_table(spark, tables["aggregated"]))
+    version = wh.newest_version(spark, root)
+    facts = wh.read_table(spark, root, wh.CONSOLIDATED, version)
+    return answers(analytics.fastest_growing(facts), expenses.largest_states(wh.read_table(spark, root, wh.AGGREGATED, version)),
+                   agg.count_names_above(facts))

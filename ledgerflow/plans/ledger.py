@@ -21,7 +21,7 @@ from ledgerflow.operators.audit import stage_counts
 from ledgerflow.operators.dedup import dedup_registry_by_cnpj
 from ledgerflow.operators.filters import claims_lines as keep_claims
 from ledgerflow.operators.filters import quality_filter
-from ledgerflow.operators.joins import bounded_broadcast, enrich_by_cnpj, identify_lines
+from ledgerflow.operators.joins import enrich_by_cnpj, identify_lines
 from ledgerflow.operators.latest import latest_periods
 from ledgerflow.plans.sql_fragments import (CLAIMS_CTE, CONSOLIDATED_CTE, DEDUP_REGISTRY_CTE, KEYWORD_MATCH,
                                             comma_money, half_away_div, normalized_cnpj, period_in_path,
@@ -136,7 +136,7 @@ def unmatched_ids(claims: DataFrame, registry: DataFrame) -> DataFrame:
     per_period = (claims.groupBy("reg_ans", "period")
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.sum(parse_comma_money("vl_saldo_final", MONEY)).alias("amount")))
-    ids = bounded_broadcast(registry.select("registro_operadora").distinct(), registry)
+    ids = registry.select("registro_operadora").distinct()
     unmatched = per_period.join(ids, F.col("reg_ans") == F.col("registro_operadora"), "left_anti")
     return (unmatched.groupBy("reg_ans")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
@@ -166,12 +166,11 @@ def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     registry = tables.operator_registry(spark, folder)
     claims = with_period(keep_claims(tables.ledger_lines(spark, folder)))
     totals = line_totals(claims).checkpoint()
-    ids = bounded_broadcast(registry.select("registro_operadora").distinct(), registry)
+    ids = registry.select("registro_operadora").distinct()
     unmatched = totals.join(ids, F.col("reg_ans") == F.col("registro_operadora"), "left_anti")
     cons = consolidate_totals(totals, registry)
     valid = validated_consolidated(cons)
-    keys = bounded_broadcast(registry.select(normalize_cnpj("cnpj").alias("_key"))
-                             .where(F.col("_key").isNotNull()).distinct(), registry)
+    keys = registry.select(normalize_cnpj("cnpj").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     unmatched_valid = valid.join(keys, normalize_cnpj("cnpj") == F.col("_key"), "left_anti")
     lines_count = totals.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("rows"))
     unmatched_count = unmatched.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("rows"))
@@ -186,7 +185,7 @@ def expense_statistics(consolidated_rows: DataFrame, registry: DataFrame) -> Dat
     """Validated consolidated rows joined to the CNPJ-deduplicated registry for
     the state, then total, mean and deviation per (legal name, state)."""
     valid = validated_consolidated(consolidated_rows).withColumn("_cnpj_key", normalize_cnpj("cnpj"))
-    enriched = enrich_by_cnpj(valid, dedup_registry_by_cnpj(registry), registry, "_cnpj_key")
+    enriched = enrich_by_cnpj(valid, dedup_registry_by_cnpj(registry), "_cnpj_key")
     return agg.sort_by_total(agg.operator_state_stats(enriched, name="legal_name"))
 
 

@@ -20,7 +20,7 @@ from ledgerflow.operators import aggregates as agg
 from ledgerflow.operators.audit import stage_counts
 from ledgerflow.operators.dedup import dedup_registry_by_cnpj
 from ledgerflow.operators.filters import claims_lines
-from ledgerflow.operators.joins import bounded_broadcast, enrich_by_cnpj as join_registry
+from ledgerflow.operators.joins import enrich_by_cnpj as join_registry
 from ledgerflow.plans import exports, expenses, ingest, ledger
 from ledgerflow.session import run_dir
 from ledgerflow.sinks import files
@@ -123,7 +123,7 @@ def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataF
     files.write_csv_folder(valid.select("cnpj", "legal_name", "period", "year", "amount"),
                            f"{out_dir}/despesas_validadas", exports.CONSOLIDATED_HEADER, bom=True)
     keyed = valid.withColumn("_key", normalize_cnpj("cnpj"))
-    enriched = _persist(join_registry(keyed, dedup_registry_by_cnpj(registry), registry, "_key").drop("_key"),
+    enriched = _persist(join_registry(keyed, dedup_registry_by_cnpj(registry), "_key").drop("_key"),
                         f"{out_dir}/enriched")
     files.write_csv_folder(enriched.select("cnpj", "legal_name", "period", "year", "amount",
                                            "registry_id", "modality", "state"),
@@ -133,7 +133,7 @@ def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataF
     exports.export_statistics(ordered, f"{out_dir}/despesas_agregadas.csv")
     files.write_zip_csv(ordered, f"{out_dir}/despesas_agregadas.zip", exports.STATISTICS_MEMBER,
                         exports.STATISTICS_HEADER, bom=True, order=agg.by_total())
-    ids = bounded_broadcast(registry.select("registro_operadora").distinct(), registry)
+    ids = registry.select("registro_operadora").distinct()
     counts = {r["stage"]: r["rows"] for r in stage_counts({
         "claims_lines": lines,
         "consolidated": consolidated,

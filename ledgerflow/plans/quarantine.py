@@ -11,7 +11,6 @@ from ledgerflow import tables
 from ledgerflow.functions.cnpj import is_valid_cnpj, normalize_cnpj
 from ledgerflow.functions.money import AMOUNT, parse_dot_money
 from ledgerflow.functions.text import has_visible_char, nfc, visible_text
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.session import run_dir
 
 log = logging.getLogger("ledgerflow")
@@ -40,7 +39,7 @@ def rejected(staging: DataFrame, registry: DataFrame) -> DataFrame:
                .withColumn("own", F.when(F.array_contains("reasons", "cnpj") & is_valid_cnpj(own), own))
                .withColumn("wanted", F.when(F.array_contains("reasons", "cnpj") & F.col("own").isNull(),
                                             visible_text(nfc("razao_social")))))
-    names = bounded_broadcast(unique_cnpj_by_name(registry).select(F.col("name").alias("wanted"), F.col("cnpj").alias("named")), registry)
+    names = unique_cnpj_by_name(registry).select(F.col("name").alias("wanted"), F.col("cnpj").alias("named"))
     return failing.join(names, "wanted", "left").select(
         *staging.columns, "reasons", F.coalesce("own", "named").alias("likely_cnpj"),
         F.when(F.col("own").isNotNull(), "format").when(F.col("named").isNotNull(), "name").alias("found_by"))
