@@ -7,16 +7,23 @@ file read back as text, which is what a consumer of the file sees.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import tables
 from ledgerflow.plans import expenses, ledger
 from ledgerflow.plans.sql_fragments import AGGREGATED_CTE, CONSOLIDATED_CTE
 from ledgerflow.operators import aggregates as agg
+from ledgerflow.operators.filters import claims_lines
+from ledgerflow.operators.joins import identify_lines
 from ledgerflow.session import run_dir
-from ledgerflow.sinks import files
+from ledgerflow.sinks import deliveries, files
 from ledgerflow.sources.text_files import MISSING_TOKENS, missing_tokens_to_null, read_by_header
 
+log = logging.getLogger("ledgerflow")
+
 # Export headers of the consolidated and per-state statistics files.
 CONSOLIDATED_HEADER = ["CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas"]
 STATISTICS_HEADER = ["RazaoSocial", "UF", "TotalDespesas", "MediaTrimestral", "DesvioPadrao"]
@@ -49,6 +56,22 @@ def compressed_export(spark: SparkSession, folder: str, target: str | None = Non
     return files.read_zip_csv(spark, target, CONSOLIDATED_MEMBER, {h: h for h in CONSOLIDATED_HEADER})
 
 
+ENRICHED_MEMBER = "despesas_enriquecidas.csv"
+ENRICHED_COLUMNS = ["source_file", "data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final",
+                    "period", "year", "registro_operadora", "cnpj", "razao_social"]
+
+
+def claims_archive_export(spark: SparkSession, folder: str, target: str | None = None,
+                          most_rows: int = deliveries.MOST_ROWS) -> DataFrame:
+    """Deliver the identified claims lines as ZIP archives per quarter and return what the delivery holds."""
+    root = target or f"{run_dir(spark, 'claims_archives')}"
+    claims = ledger.with_period(claims_lines(tables.ledger_lines(spark, folder)))
+    identified = identify_lines(claims, tables.operator_registry(spark, folder)).select(*ENRICHED_COLUMNS)
+    manifest = deliveries.write_delivery(identified, root, ENRICHED_MEMBER, "period", most_rows=most_rows)
+    log.info("delivered archives and rows: %s", manifest.agg(F.count("*"), F.sum("rows")).first())
+    return deliveries.read_delivery(spark, root, ENRICHED_MEMBER, {name: name for name in ENRICHED_COLUMNS})
+
+
 def csv_all_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Staged consolidated expenses as text, missing-value tokens as null."""
     return missing_tokens_to_null(tables.expense_staging(spark, folder))

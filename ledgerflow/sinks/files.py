@@ -14,7 +14,6 @@ quarters, not by the ledger volume.
 
 from __future__ import annotations
 
-import csv
 import decimal
 import io
 import os
@@ -93,27 +92,44 @@ def _attempt_path(path: str) -> str:
     return f"{path}.attempt-{TaskContext.get().taskAttemptId()}"
 
 
+class ZipCsv:
+    """A ZIP archive being written: texts by name, then one deflated CSV member with a byte-order mark."""
+
+    def __init__(self, path: str, member: str, header: list[str], notes: dict[str, str] | None = None, bom: bool = True):
+        self._raw = _open_target(path)
+        self._zip = zipfile.ZipFile(self._raw, "w", zipfile.ZIP_DEFLATED)
+        for name, text in (notes or {}).items():
+            self._zip.writestr(name, text)
+        self._text = io.TextIOWrapper(self._zip.open(member, "w", force_zip64=True), encoding="utf-8", newline="")
+        self._text.write((BOM if bom else "") + ",".join(map(csv_field, header)) + "\n")
+
+    def write(self, batch: pa.RecordBatch) -> None:
+        """Append the rows of ``batch``."""
+        self._text.writelines(csv_lines(iter([batch])))
+
+    def close(self) -> None:
+        """Finish the member and the archive."""
+        self._text.close()
+        self._zip.close()
+        self._raw.close()
+
+
 def _writer(path: str, header: list[str], bom: bool, member: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = 0
         temporary = _attempt_path(path)
-        with _open_target(temporary) as raw:
-            if member is None:
-                sink = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                container = None
-            else:
-                container = zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED)
-                sink = io.TextIOWrapper(container.open(member, "w", force_zip64=True),
-                                        encoding="utf-8", newline="")
-            if bom:
-                sink.write(BOM)
-            sink.write(",".join(csv_field(h) for h in header) + "\n")
-            for line in csv_lines(batches):
-                sink.write(line)
-                count += 1
-            sink.close()
-            if container is not None:
-                container.close()
+        if member is None:
+            with _open_target(temporary) as raw, io.TextIOWrapper(raw, encoding="utf-8", newline="") as sink:
+                sink.write((BOM if bom else "") + ",".join(map(csv_field, header)) + "\n")
+                for batch in batches:
+                    sink.writelines(csv_lines(iter([batch])))
+                    count += batch.num_rows
+        else:
+            archive = ZipCsv(temporary, member, header, bom=bom)
+            for batch in batches:
+                archive.write(batch)
+                count += batch.num_rows
+            archive.close()
         _publish(temporary, path)
         yield pa.RecordBatch.from_pydict({"rows": [count]})
     return run
@@ -151,40 +167,58 @@ def write_zip_csv(df: DataFrame, path: str, member: str, header: list[str] | Non
 
 # ---------------------------------------------------------------- reading back
 
-def _zip_member_reader(member: str, names: list[str], delimiter: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                book = zipfile.ZipFile(io.BytesIO(content))
-                data = book.read(member)
-                if data.startswith(b"\xef\xbb\xbf"):
-                    data = data[3:]
-                first = data.split(b"\n", 1)[0].decode("utf-8").rstrip("\r")
-                file_names = next(csv.reader([first], delimiter=delimiter), [])
-                table = pacsv.read_csv(
-                    io.BytesIO(data),
-                    read_options=pacsv.ReadOptions(column_names=file_names, skip_rows=1, use_threads=False),
-                    parse_options=pacsv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
-                    convert_options=pacsv.ConvertOptions(
-                        column_types={n: pa.string() for n in file_names},
-                        null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False))
-                for out in table.select(names).to_batches():
-                    yield out
-    return run
+READ_BLOCK = 16 << 20  # bytes of CSV parsed at once; no row may be longer
 
 
-def read_zip_csv(spark: SparkSession, path: str, member: str, columns: dict[str, str],
-                 delimiter: str = ",") -> DataFrame:
-    """Read the CSV member ``member`` of the ZIP at ``path`` as text.
+def _open_source(path: str):
+    """Open ``path`` for reading from any place in it."""
+    filesystem, inner = _filesystem(path)
+    return filesystem.open_input_file(inner) if filesystem is not None else open(inner, "rb")
+
+
+def member_batches(file, member: str, names: list[str], delimiter: str = ",") -> Iterator[pa.RecordBatch]:
+    """The named columns of a CSV member as text, unpacked and parsed a block at a time."""
+    with zipfile.ZipFile(file) as book, book.open(member) as data:
+        yield from pacsv.open_csv(
+            data, read_options=pacsv.ReadOptions(block_size=READ_BLOCK, use_threads=False),
+            parse_options=pacsv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+            convert_options=pacsv.ConvertOptions(
+                include_columns=names, column_types={n: pa.string() for n in names},
+                null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False))
+
+
+def zip_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` of every ZIP archive at or below ``path``, dealt to tasks by size; contents are not read."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+            .load(path).select("path"))
+
+
+def read_zip_members(archives: DataFrame, member: str, columns: dict[str, str], delimiter: str = ",", keep: list[str] = ()) -> DataFrame:
+    """Rows of the CSV ``member`` of every archive in ``archives`` (``path``), as text.
 
     ``columns`` maps header names in the file to output names; columns bind by
     name, never position.  A bare empty field is null, a quoted one ``''``.
+    Text columns of ``archives`` named in ``keep`` come first, repeated for each
+    row.  A task holds one block of one member at a time, however large it is.
     """
-    ship_package(spark)
-    archive = spark.read.format("binaryFile").load(path).select("content")
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    raw = archive.mapInArrow(_zip_member_reader(member, list(columns), delimiter), schema)
-    return raw.select(*[raw[f"`{src}`"].alias(dst) for src, dst in columns.items()])
+    ship_package(archives.sparkSession)
+    names, outputs = list(columns), [*keep, *columns.values()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, *kept in zip(*(column.to_pylist() for column in batch.columns)):
+                with _open_source(path) as file:
+                    for part in member_batches(file, member, names, delimiter):
+                        same = [pa.array([value] * part.num_rows, pa.string()) for value in kept]
+                        yield pa.RecordBatch.from_arrays([*same, *part.columns], outputs)
+
+    return archives.select("path", *keep).mapInArrow(run, ", ".join(f"`{name}` string" for name in outputs))
+
+
+def read_zip_csv(spark: SparkSession, path: str, member: str, columns: dict[str, str],
+                 delimiter: str = ",") -> DataFrame:
+    """``read_zip_members`` for the ZIP at ``path``, or for all below that folder."""
+    return read_zip_members(zip_files(spark, path), member, columns, delimiter)
 
 
 def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",", encoding: str = "UTF-8") -> DataFrame:
