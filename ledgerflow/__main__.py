@@ -15,8 +15,8 @@ import argparse
 import logging
 import sys
 
-from ledgerflow.plans import (analytics, exports, expenses, filings, from_files, ingest, insights, ledger, listing, pipeline,
-                              quarantine, registry, snapshots, warehouse)
+from ledgerflow.plans import (analytics, archive_audit, exports, expenses, filings, from_files, ingest, insights, ledger, listing,
+                              pipeline, quarantine, quarterly, ratios, reconciliation, registry, snapshots, warehouse)
 from ledgerflow.session import build_session
 from ledgerflow.streaming import consolidation, incremental
 
@@ -77,6 +77,11 @@ JOBS = {
     "rejected_expenses": quarantine.rejected_expenses,
     "expense_overstatement": filings.expense_overstatement,
     "missing_filings": filings.missing_filings,
+    "warehouse_by_quarter": quarterly.warehouse_by_quarter,
+    "claims_ratio": ratios.claims_ratio,
+    "expense_reconciliation": reconciliation.expense_reconciliation,
+    "archive_audit": archive_audit.archive_audit,
+    "claims_archive_export": exports.claims_archive_export,
 }
 
 # Jobs over published files: a folder of ZIP archives and the registry file.

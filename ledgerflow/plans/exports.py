@@ -36,6 +36,15 @@ def export_statistics(stats: DataFrame, target: str) -> int:
     return files.write_csv_file(stats, target, STATISTICS_HEADER, bom=True, order=agg.by_total())
 
 
+def export_statistics_parts(stats: DataFrame, target: str) -> None:
+    """The same content as a folder of CSV files, written side by side.
+
+    Names sort in the order of the rows, for statistics too large for one file.
+    """
+    ranged = stats.repartitionByRange(*agg.by_total()).sortWithinPartitions(*agg.by_total())
+    files.write_csv_folder(ranged, target, STATISTICS_HEADER, bom=True)
+
+
 def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the operator/state statistics as CSV and return the file's rows."""
     target = target or f"{run_dir(spark, 'csv_export')}/despesas_agregadas.csv"

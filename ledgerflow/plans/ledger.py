@@ -8,7 +8,7 @@ quarter instead of one per line, and the hot operator is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import tables
@@ -40,25 +40,32 @@ def claims_lines(spark: SparkSession, folder: str) -> DataFrame:
     return keep_claims(tables.ledger_lines(spark, folder))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, condition: Column | str | None = None) -> DataFrame:
     """Raw ledger lines as typed rows: money as decimals, NFC description and
-    the period with its year and quarter from the source file name."""
+    the period with its year and quarter from the source file name.
+
+    ``condition`` keeps some of the typed rows.  It may name any typed column
+    but the description and is checked before descriptions are composed, a step
+    that Spark moves no later filter past, so it reaches the scan.
+    """
     period = period_from_path("source_file")
-    return lines.select(
+    typed = lines.select(
         "source_file", "reg_ans",
         F.col("cd_conta_contabil").alias("account"),
-        nfc("descricao").alias("description"),
+        F.col("descricao").alias("description"),
         parse_comma_money("vl_saldo_inicial", MONEY).alias("opening"),
         parse_comma_money("vl_saldo_final", MONEY).alias("closing"),
         period.alias("period"),
         label_year(period).alias("year"),
         label_quarter(period).alias("quarter"),
         "file_modified")
+    kept = typed if condition is None else typed.where(condition)
+    return kept.withColumn("description", nfc("description"))
 
 
-def typed_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ledger line, typed."""
-    return typed_lines(tables.ledger_lines(spark, folder))
+def typed_ledger_lines(spark: SparkSession, folder: str, condition: Column | str | None = None) -> DataFrame:
+    """Every ledger line, typed; with ``condition`` those that meet it."""
+    return typed_lines(tables.ledger_lines(spark, folder), condition)
 
 
 def latest_lines(lines: DataFrame, n: int = 3) -> DataFrame:

@@ -38,9 +38,9 @@ FROM links"""
 LATEST_QUARTER_ARCHIVES_SQL = f"""WITH {_HREFS},
 years AS (SELECT url AS site, url || replace(link, '/', '') || '/' AS year_url FROM links
           WHERE regexp_matches(url, '/contabeis/$') AND regexp_full_match(replace(link, '/', ''), '[0-9]{{4}}')),
-arch AS (SELECT DISTINCT y.site, CAST(substr(l.link, 3, 4) AS INTEGER) AS year,
-                CAST(substr(l.link, 1, 1) AS INTEGER) AS quarter, l.link AS archive, y.year_url || l.link AS url
+arch AS (SELECT y.site, CAST(substr(l.link, 3, 4) AS INTEGER) AS year,
+                CAST(substr(l.link, 1, 1) AS INTEGER) AS quarter, l.link AS archive, max(y.year_url) || l.link AS url
          FROM years y JOIN links l ON l.url = y.year_url
-         WHERE regexp_full_match(l.link, '[1-4]T[0-9]{{4}}\\.zip')),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY year DESC, quarter DESC, url) AS rn FROM arch)
+         WHERE regexp_full_match(l.link, '[1-4]T[0-9]{{4}}\\.zip') GROUP BY y.site, l.link),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY year DESC, quarter DESC) AS rn FROM arch)
 SELECT site, year, quarter, archive, url FROM ranked WHERE rn <= 3"""

@@ -170,7 +170,7 @@ def write_zip_csv(df: DataFrame, path: str, member: str, header: list[str] | Non
 READ_BLOCK = 16 << 20  # bytes of CSV parsed at once; no row may be longer
 
 
-def _open_source(path: str):
+def open_source(path: str):
     """Open ``path`` for reading from any place in it."""
     filesystem, inner = _filesystem(path)
     return filesystem.open_input_file(inner) if filesystem is not None else open(inner, "rb")
@@ -207,7 +207,7 @@ def read_zip_members(archives: DataFrame, member: str, columns: dict[str, str],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, *kept in zip(*(column.to_pylist() for column in batch.columns)):
-                with _open_source(path) as file:
+                with open_source(path) as file:
                     for part in member_batches(file, member, names, delimiter):
                         same = [pa.array([value] * part.num_rows, pa.string()) for value in kept]
                         yield pa.RecordBatch.from_arrays([*same, *part.columns], outputs)

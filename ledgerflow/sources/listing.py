@@ -55,7 +55,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 def latest_site_archives(pages: DataFrame, n: int = 3) -> DataFrame:
     """Per mirror site (a root page ending in ``/contabeis/``), its ``n`` newest
     quarter archives: year folders come from the root page, archives from the
-    year pages of those folders.  Repeated links count once."""
+    year pages of those folders.  An archive linked from several counts once, in
+    the newest folder."""
     links = page_links(pages)
     roots = links.where(F.col("url").rlike(SITE_ROOT) & (F.col("kind") == "year"))
     year_pages = roots.select(
@@ -68,7 +69,7 @@ def latest_site_archives(pages: DataFrame, n: int = 3) -> DataFrame:
                      F.substring("archive", 1, 1).cast("int").alias("quarter"), "archive",
                      F.concat("year_url", "archive").alias("url")))
     once = found.groupBy("site", "year", "quarter").agg(
-        F.min("archive").alias("archive"), F.min("url").alias("url"))
+        F.min("archive").alias("archive"), F.max("url").alias("url"))
     newest = Window.partitionBy("site").orderBy(F.desc("year"), F.desc("quarter"))
     return (once.withColumn("_rank", F.row_number().over(newest))
             .where(F.col("_rank") <= n).drop("_rank"))

@@ -16,6 +16,7 @@ import pytest
 
 from ledgerflow.functions.text import normalize_header
 from ledgerflow.plans import ingest as I
+from ledgerflow.plans.archive_audit import audit_archives, inspect
 from ledgerflow.sources import archives as arc
 from ledgerflow.sources import xlsx
 
@@ -312,3 +313,37 @@ def test_clashing_and_blank_headers_are_reported(spark):
     assert [row["normalized"] for row in columns] == ["reg_ans", "reg_ans", "", "descricao"]
     with pytest.raises(Exception, match="two header columns"):
         arc.read_lines(archives).collect()
+
+
+def test_a_marked_file_with_a_later_invalid_byte_has_a_clean_header(spark):
+    text = "data;reg_ans;descrição\n".encode("utf-8-sig") + b"2025-01-01;1;evento \xff\n"
+    archives = archives_df(spark, [("q/1T2025.zip", make_zip([("a.csv", text)]))])
+    found = arc.archive_members(archives).first()
+    assert (found.encoding, found.header) == ("utf-8-sig", "data;reg_ans;descrição")
+    assert found.headers == ["data", "reg_ans", "descrição"]
+
+
+GOOD = b"data;reg_ans;descricao;vl_saldo_final\n"
+
+
+@pytest.mark.parametrize("name,members,expected", [
+    ("1T2025", [("a.csv", GOOD + b"2025-03-31;1;x;1,00\n;;;\n\n01/04/2025;1;x;\n2025-02-30;;;\n")], (3, 1, [])),
+    ("notes", [("a.csv", GOOD + b"2025-03-31;1;x;1,00\n")], (1, None, ["no_period"])),
+    ("1T2025", [("note.pdf", b"")], (None, None, ["no_member"])),
+    ("1T2025", None, (None, None, ["unreadable"])),
+    ("1T2025", [("a.xlsx", b"no workbook")], (None, None, ["unreadable"])),
+    ("none", [("a.csv", b"data;data\n1;2\n")], (None, None, ["unreadable", "no_period"])),
+    ("1T2025", [("a.csv", GOOD + b"1;2;3;4;5\n")], (None, None, ["unreadable"])),
+    ("1T2025", [("a.csv", b"")], (0, 0, ["no_description", "no_id", "no_balance", "no_lines"])),
+    ("1T2025", [("a.csv", GOOD)], (0, 0, ["no_lines"])),
+    ("1T2025", [("a.txt", b"data;valor\n2025-01-01;2\n")], (1, 0, ["no_description", "no_id", "no_balance"])),
+    ("1T2025", [("a.xlsx", make_xlsx([["data", "ds_conta", "reg_ans"], ["2024-12-31", "x", 1]]))], (1, 1, ["no_balance"])),
+])
+def test_archive_audit(name, members, expected):
+    assert inspect(b"not a zip" if members is None else make_zip(members), "p", name if name[0].isdigit() else None) == expected
+
+
+def test_audit_goes_on_past_bad_archives(spark):
+    archives = archives_df(spark, [("q/1T2025.zip", b""), ("q/x.zip", make_zip([("a.csv", GOOD + b"2025-01-01;1;x;1\n")]))])
+    assert {tuple(map(str, row)) for row in audit_archives(archives).collect()} == {
+        ("q/1T2025.zip", "1T2025", "None", "None", "['unreadable']"), ("q/x.zip", "None", "1", "None", "['no_period']")}

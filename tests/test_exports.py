@@ -65,3 +65,16 @@ def test_empty_results_replace_old_exports(spark):
         assert fh.read() == ",".join(exports.STATISTICS_HEADER) + "\n"
     with zipfile.ZipFile(f"{folder}/stats.zip") as book:
         assert book.read("stats.csv").decode("utf-8-sig") == ",".join(exports.STATISTICS_HEADER) + "\n"
+
+
+def test_statistics_in_parts_hold_the_same_rows_in_order(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    exports.export_statistics(sample(spark), f"{folder}/one.csv")
+    exports.export_statistics_parts(sample(spark), f"{folder}/parts")
+    one = open(f"{folder}/one.csv", encoding="utf-8-sig").read().splitlines()
+    lines = []
+    for name in sorted(entry for entry in os.listdir(f"{folder}/parts") if entry.endswith(".csv")):
+        header, *rows = open(f"{folder}/parts/{name}", encoding="utf-8-sig").read().splitlines()
+        assert header == one[0]
+        lines += rows
+    assert lines == one[1:]

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerflow.plans import ingest as I
 from ledgerflow.plans import listing as Li
-from ledgerflow.sources.listing import page_links
+from ledgerflow.sources.listing import latest_site_archives, page_links
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -38,3 +38,10 @@ def test_only_the_href_attribute_counts(spark):
     html = """<a data-href='2023/' href='2024/'>x</a><a title="see href='no/'" HREF = "2025/">y</a><a data-href="2022/">z</a>"""
     pages = spark.createDataFrame([("u/contabeis/", html)], "url string, html string")
     assert sorted(row["link"] for row in page_links(pages).collect()) == ["2024/", "2025/"]
+
+
+def test_an_archive_in_two_folders_is_taken_from_the_newest(spark):
+    years = "".join(f"<a href='{year}/'>" for year in (2024, 2025, 2023))
+    pages = [("u/contabeis/", years), *((f"u/contabeis/{year}/", "<a href='4T2024.zip'>") for year in (2024, 2025, 2023))]
+    found = latest_site_archives(spark.createDataFrame(pages, "url string, html string"))
+    assert [row.url for row in found.collect()] == ["u/contabeis/2025/4T2024.zip"]

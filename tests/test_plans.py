@@ -7,7 +7,13 @@ import contextlib
 import io
 import re
 
+from ledgerflow import tables
+from ledgerflow.functions.cnpj import normalize_cnpj
+from ledgerflow.operators.dedup import dedup_registry_by_cnpj
+from ledgerflow.operators.joins import enrich_by_cnpj
+from ledgerflow.operators.staging import validated_staging
 from ledgerflow.plans import analytics, ingest, ledger, registry
+from ledgerflow.sinks.catalog import save_bucketed
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
 
@@ -66,3 +72,27 @@ def test_keyword_regex_runs_in_generated_code(spark, small):
 
 def test_filters_on_claims_lines_reach_the_scan(spark, small):
     assert "EqualTo(reg_ans,1)" in plan_of(ledger.claims_lines(spark, small).where("reg_ans = '1'"))
+
+
+def test_conditions_on_typed_lines_reach_the_scan(spark, small):
+    plan = plan_of(ledger.typed_ledger_lines(spark, small, "account = '41' and year = 2025"))
+    assert "PushedFilters: [IsNotNull(cd_conta_contabil)" in plan and "EqualTo(cd_conta_contabil,41)" in plan
+    typed = ledger.typed_ledger_lines(spark, small)
+    kept = ledger.typed_ledger_lines(spark, small, "account = '41' and year = 2025")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, typed.where("account = '41' and year = 2025").collect()))
+
+
+def test_bucketed_tables_join_without_shuffles(spark, small, tmp_path):
+    keyed = validated_staging(tables.expense_staging(spark, small)).withColumn("cnpj", normalize_cnpj("cnpj"))
+    identities = dedup_registry_by_cnpj(tables.operator_registry(spark, small))
+    bucketed = [save_bucketed(rows, name, "cnpj", str(tmp_path / name), 4) for name, rows in (("expenses_by_cnpj", keyed), ("operators_by_cnpj", identities))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = enrich_by_cnpj(*bucketed)
+        assert "SortMergeJoin" in plan_of(joined) and "Exchange" not in plan_of(joined)
+        assert sorted(map(str, joined.collect())) == sorted(map(str, enrich_by_cnpj(keyed, identities).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        for name in ("expenses_by_cnpj", "operators_by_cnpj"):
+            spark.sql(f"DROP TABLE {name}")
