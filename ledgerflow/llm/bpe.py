@@ -150,15 +150,18 @@ class PrefixEncoder:
 class PieceIds(dict):
     """Token ids by piece, found when first asked for; long pieces are not kept."""
 
-    def __init__(self, encoder: PrefixEncoder):
+    def __init__(self, encoder: PrefixEncoder, special: dict[str, int]):
         super().__init__()
         self.encoder = encoder
+        self.special = {text: (number,) for text, number in special.items()}
+        self.update(self.special)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         ids = self.encoder.encode(piece.encode())
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
+                self.update(self.special)
             self[piece] = ids
         return ids
 
@@ -169,8 +172,7 @@ class TextEncoder:
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
         self.pattern = regex.compile(pattern)
-        self.pieces = PieceIds(PrefixEncoder(vocabulary))
-        self.pieces.update({text: (number,) for text, number in vocabulary.special.items()})
+        self.pieces = PieceIds(PrefixEncoder(vocabulary), vocabulary.special)
         self._special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def split(self, text: str) -> list[str]:
@@ -182,8 +184,6 @@ class TextEncoder:
 
     def piece_ids(self, text: str) -> list[tuple[int, ...]]:
         """Token ids of each piece of ``text``."""
-        if len(self.pieces) < len(self.vocabulary.special):  # cleared when full
-            self.pieces.update({s: (n,) for s, n in self.vocabulary.special.items()})
         return list(map(self.pieces.__getitem__, self.split(text)))
 
 

@@ -12,6 +12,7 @@ corpus.  Spark numbers the pieces of each length and looks up their places.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .bpe import SPLIT_PATTERN, parse_vocabulary
+from .bpe import SPLIT_PATTERN, parse_vocabulary, text_encoder
 from .rows import map_batches, stored, texts
 from .tokens import TOKENIZER_FILE, shared_vocabulary, tokenizer_path
 
@@ -35,6 +36,8 @@ WEIGHT_LOSS = 0.1       # how fast covered lengths lose weight
 LONG_WEIGHT = 0.3       # extra weight of long pieces, which are hard to place late
 PIECES_PER_GROUP = 50_000
 
+LONG_BLANK = re.compile(r"\s{100000}")  # longer ones exceed what the library can split
+
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it), one sequence
 
 
@@ -168,11 +171,15 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE
     content = shared_vocabulary(docs.sparkSession, vocabulary_path)
     names = ["piece", "start", "length", "ids_crc32"]
 
+    def encoded(text_: str) -> list[int]:
+        if LONG_BLANK.search(text_):
+            return [number for piece in text_encoder(content.value).piece_ids(text_) for number in piece]
+        return library_encoding(content.value).encode(text_, allowed_special="all")
+
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoding = library_encoding(content.value)
         owners, rows = [], []
         for owner, text_ in enumerate(texts(batch.column(1))):
-            ids = np.array([*encoding.encode(text_, allowed_special="all"), END_OF_DOCUMENT], "<u4")
+            ids = np.array([*encoded(text_), END_OF_DOCUMENT], "<u4")
             cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
                 owners.append(owner)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from ..tables import read_table
 from .hashing import SubstringHashes, mix
-from .rows import map_batches, stored, text_bytes
+from .rows import map_batches, new_name, stored, text_bytes
 from .suffixes import shares_prefix, suffix_array
 
-WINDOW = 400        # bytes of the shortest repeat
+WINDOW = 400        # bytes of the shortest repeat, unless given
 ANCHOR = 40         # bytes of an anchor
 CHUNK = 1 << 19     # window starts hashed at once; long texts take several
 BATCH = 1 << 19     # bytes in one suffix array
@@ -35,17 +35,17 @@ _PLACE = np.uint64((1 << 20) - 1)
 _LEFT = np.uint64(0x5851F42D4C957F2D)
 
 
-def stretches(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+def stretches(text: bytes, window: int = WINDOW) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of windows with one anchor: context hash, hash of their text, first start, number of starts.
 
     Every window belongs to one run.  Runs are split where windows reach
     further left of the anchor than right of it, so that all windows of a run
-    contain the same context of more than 200 bytes.
+    contain the same context of about half a window.
     """
-    whole, slack = np.frombuffer(text, np.uint8), WINDOW - ANCHOR
+    whole, slack = np.frombuffer(text, np.uint8), window - ANCHOR
     half = slack // 2
-    for chunk in range(0, len(whole) - WINDOW + 1, CHUNK):
-        data = whole[chunk:chunk + CHUNK + WINDOW - 1]
+    for chunk in range(0, len(whole) - window + 1, CHUNK):
+        data = whole[chunk:chunk + CHUNK + window - 1]
         hashes = SubstringHashes(data)
         pieces = hashes.windows(ANCHOR)
         pieces = pieces & ~_PLACE | np.arange(len(pieces), dtype=np.uint64)
@@ -58,7 +58,7 @@ def stretches(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
                                    hashes.of(anchor[left] - half - 1, anchor[left] + ANCHOR) ^ _LEFT])
         starts = np.concatenate([np.maximum(first, anchor - half)[right], first[left]])
         ends = np.concatenate([last[right], np.minimum(last, anchor - half - 1)[left]])
-        yield contexts, hashes.of(starts, ends + WINDOW), starts + chunk, ends - starts + 1
+        yield contexts, hashes.of(starts, ends + window), starts + chunk, ends - starts + 1
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -71,13 +71,13 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(ahead[:len(values) - size + 1], behind[size - 1:len(values)])
 
 
-def repeated_starts(texts: list[bytes]) -> list[np.ndarray]:
+def repeated_starts(texts: list[bytes], window: int = WINDOW) -> list[np.ndarray]:
     """Per text the starts of windows that occur elsewhere in ``texts``, by one suffix array."""
     data = np.frombuffer(b"".join(texts), np.uint8)
-    order = suffix_array(data, WINDOW)
-    same = shares_prefix(data, order, WINDOW)
+    order = suffix_array(data, window)
+    same = shares_prefix(data, order, window)
     ends = np.cumsum([len(text) for text in texts])
-    inside = order + WINDOW <= ends[np.minimum(np.searchsorted(ends, order, side="right"), len(ends) - 1)]
+    inside = order + window <= ends[np.minimum(np.searchsorted(ends, order, side="right"), len(ends) - 1)]
     group = np.concatenate([[0], np.cumsum(~same)])
     repeated = np.zeros(len(data) + 1, bool)
     repeated[order[inside & (np.bincount(group, inside)[group] > 1)]] = True
@@ -90,11 +90,11 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[cut], np.diff(np.append(cut, len(starts)))
 
 
-def _stretch_table(docs: DataFrame) -> DataFrame:
+def _stretch_table(docs: DataFrame, window: int) -> DataFrame:
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         owners, parts = [np.empty(0, np.int64)], [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 2]
         for owner, text in enumerate(text_bytes(batch.column(1))):
-            for part in stretches(text):
+            for part in stretches(text, window):
                 owners.append(np.full(len(part[0]), owner))
                 parts.append(part)
         context, content, start, count = (np.concatenate(column) for column in zip(*parts))
@@ -105,11 +105,11 @@ def _stretch_table(docs: DataFrame) -> DataFrame:
     return map_batches(docs, convert, "id long, context long, content long, start long, count int")
 
 
-def _sorted_repeats(texts: DataFrame) -> DataFrame:
+def _sorted_repeats(texts: DataFrame, window: int) -> DataFrame:
     """Window runs that different texts of one context share, by suffix arrays over many contexts at a time."""
     def search(rows: list[tuple]) -> pa.RecordBatch:
         found: list[tuple[int, int, int]] = []
-        for (_, number, start, alone, _), starts in zip(rows, repeated_starts([row[4] for row in rows])):
+        for (_, number, start, alone, _), starts in zip(rows, repeated_starts([row[4] for row in rows], window)):
             if alone and len(starts):
                 found += [(number, start + first, count) for first, count in zip(*(x.tolist() for x in _runs(starts)))]
         columns = list(zip(*found)) or [(), (), ()]
@@ -131,10 +131,10 @@ def _sorted_repeats(texts: DataFrame) -> DataFrame:
             .mapInArrow(run, "id long, start long, count long"))
 
 
-def _counted_repeats(texts: DataFrame) -> DataFrame:
+def _counted_repeats(texts: DataFrame, window: int) -> DataFrame:
     """The same for contexts with too many texts for one task: every window is counted by its hash."""
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes = [SubstringHashes(np.frombuffer(text, np.uint8)).windows(WINDOW) for text in batch.column(3).to_pylist()]
+        hashes = [SubstringHashes(np.frombuffer(text, np.uint8)).windows(window) for text in batch.column(3).to_pylist()]
         sizes = [len(h) for h in hashes]
         owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
         offsets = np.concatenate([np.empty(0, np.int64), *(np.arange(size) for size in sizes)])
@@ -147,9 +147,9 @@ def _counted_repeats(texts: DataFrame) -> DataFrame:
     return windows.where("alone").join(repeated, "window").select("id", "start", F.lit(1).cast("long").alias("count"))
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """All windows of ``docs`` (``id``, ``text``) that occur more than once, as runs: ``id``, ``start``, ``count``."""
-    found = _stretch_table(docs)
+    found = _stretch_table(docs, window)
     contexts = found.groupBy("context").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
     shared = stored(found.join(contexts.where("times > 1"), "context")
                     .select("context", "content", "id", "start", "count", (F.col("low") != F.col("high")).alias("mixed")), "shared-stretches")
@@ -165,7 +165,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         "context", "place.start", "place.count", (F.col("times") == 1).alias("alone"), "crowded")).alias("wanted"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(w["context"], number, w["start"], w["alone"], w["crowded"], text[w["start"]:w["start"] + w["count"] + WINDOW - 1])
+        rows = [(w["context"], number, w["start"], w["alone"], w["crowded"], text[w["start"]:w["start"] + w["count"] + window - 1])
                 for number, text, places in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2).to_pylist()) for w in places]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.binary()]
         columns = list(zip(*rows)) or [()] * len(kinds)
@@ -173,40 +173,58 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     texts = stored(map_batches(docs.join(wanted, "id").select("id", "text", "wanted"), cut,
                                "context long, id long, start long, alone boolean, crowded boolean, text binary"), "contested-texts")
-    return (copies.unionByName(copied).unionByName(_sorted_repeats(texts.where("not crowded")))
-            .unionByName(_counted_repeats(texts.where("crowded"))))
+    return (copies.unionByName(copied).unionByName(_sorted_repeats(texts.where("not crowded"), window))
+            .unionByName(_counted_repeats(texts.where("crowded"), window)))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
-    """For every text: ``key``, ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
+def _with_runs(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
+    """``docs`` and, last, the runs of each text's repeated windows; null for none."""
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    runs = repeated_windows(texts, window).groupBy(F.col("id").alias("repeats of")).agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+    return docs.join(runs, docs[f"`{key}`"] == runs["repeats of"], "left").select(*(docs[f"`{name}`"] for name in docs.columns), runs["repeats"].alias(new_name(docs, "repeats")))
 
-    With ``as_text``, ``kept`` is text; a passage may begin or end within a
-    character, and what is left of such a character goes too.
 
-    A byte goes if a string of ``WINDOW`` bytes over it also starts anywhere
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+    """For every text: ``key``, ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
+
+    A byte goes if a string of ``window`` bytes over it also starts anywhere
     else, in the same text or another; all occurrences go, judged on the texts
     as given.  Strings never run across texts.  Null texts are empty.  Keys are
     unique integers; other columns are not looked at.
     """
-    ship_package(docs.sparkSession)
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    runs = repeated_windows(docs).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [_without(text, runs) for text, runs in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())]
+        rows = [_without(text, runs, window) for text, runs in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())]
         columns = list(zip(*rows)) or [()] * 4
-        pieces = ["".join(p.decode(errors="ignore") for p in row) if as_text else b"".join(row) for row in columns[0]]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.string() if as_text else pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(b"".join, columns[0]), pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                           [key, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return map_batches(docs.join(runs, "id", "left").select("id", "text", "runs"), convert,
-                       f"`{key}` long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    texts = docs.select(F.col(key).cast("long").alias(key), text)
+    return map_batches(_with_runs(texts, key, text, window), convert, f"`{key}` long, kept binary, n_bytes long, n_removed long, n_spans long")
+
+
+def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+    """``docs`` with the same bytes taken out of ``text``; all rows and other columns stay.
+
+    A passage may begin or end within a character, and what is left of such a
+    character goes too.  Null texts stay null.
+    """
+    names, at = docs.columns, docs.columns.index(text)
+
+    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns, runs = batch.columns[:-1], batch.column(len(names))
+        if runs.null_count < len(runs):
+            columns[at] = pa.array([whole if repeats is None else "".join(part.decode(errors="ignore") for part in _without(whole.encode(), repeats, window)[0])
+                                    for whole, repeats in zip(columns[at].to_pylist(), runs.to_pylist())], pa.string())
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    return map_batches(_with_runs(docs, key, text, window), convert, docs.schema)
 
 
-def _without(text: bytes, runs: list[dict] | None) -> tuple[list[bytes], int, int, int]:
+def _without(text: bytes, runs: list[dict] | None, window: int) -> tuple[list[bytes], int, int, int]:
     """The pieces of the text without the windows of ``runs``, its size, the bytes and the maximal spans removed."""
     kept, end, spans = [], 0, 0
-    for start, stop in sorted((run["start"], run["start"] + run["count"] + WINDOW - 1) for run in runs or ()):
+    for start, stop in sorted((run["start"], run["start"] + run["count"] + window - 1) for run in runs or ()):
         if start > end or not spans:
             kept.append(text[end:start])
             spans += 1

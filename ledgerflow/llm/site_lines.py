@@ -60,9 +60,8 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines its source repeats, and how many lines went."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text", F.col("text").alias("cleaned"))
-    lines = "size(split({}, '\\n', -1))"
+    written = "size(filter(split({}, '\\n', -1), l -> trim(BOTH ' \\t\\r' FROM l) <> ''))"  # blank lines never go
     return drop_boilerplate(docs, text="cleaned").select(
-        "doc_id", "source", F.expr(f"coalesce({lines.format('text')}, 0)").cast("long").alias("n_lines"),
-        F.expr(f"case when text = cleaned or text is null then 0 when cleaned = '' then {lines.format('text')} "
-               f"else {lines.format('text')} - {lines.format('cleaned')} end").cast("long").alias("n_removed"),
+        "doc_id", "source", F.expr("coalesce(size(split(text, '\\n', -1)), 0)").cast("long").alias("n_lines"),
+        F.expr(f"case when text = cleaned or text is null then 0 else {written.format('text')} - {written.format('cleaned')} end").cast("long").alias("n_removed"),
         F.col("cleaned").alias("text"))

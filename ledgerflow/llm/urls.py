@@ -87,22 +87,26 @@ class UrlModel:
     """Trees over URL features, with the blocked share per host ending and first folder."""
 
     def __init__(self, labelled: DataFrame):
-        """Learn from described URLs with a ``label`` (1: block); at most ``TRAINING_URLS`` of them."""
-        sample = stored(labelled.orderBy(F.xxhash64("address"), "address").limit(TRAINING_URLS), "labelled-urls")
-        n, blocked = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+        """Learn from described URLs with a ``label`` (1: block).
+
+        Shares are counted over all of them; only the trees are fitted to a
+        sample, of at most ``TRAINING_URLS``.
+        """
+        n, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
         self.prior = blocked / n if n else 0.0
-        self.shares = {name: stored(sample.groupBy(name).agg(
+        self.shares = {name: stored(labelled.groupBy(name).agg(
             ((F.sum("label") + PRIOR_WEIGHT * self.prior) / (F.count("*") + PRIOR_WEIGHT)).alias(f"{name}_blocked")), f"{name}-shares")
             for name in STATISTICS}
         self.trees = None
         if 0 < blocked < n:
+            sample = stored(labelled.orderBy(F.xxhash64("address"), "address").limit(TRAINING_URLS), "labelled-urls")
             assembler = VectorAssembler(inputCols=[*FEATURES, *(f"{name}_blocked" for name in STATISTICS)], outputCol="features")
             trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembler.transform(self._with_shares(sample)))
             self.trees = PipelineModel([assembler, trees])
 
     def _with_shares(self, urls: DataFrame) -> DataFrame:
-        for name, shares in self.shares.items():  # no more rows than training URLs
-            urls = urls.join(F.broadcast(shares), name, "left").fillna(self.prior, [f"{name}_blocked"])
+        for name, shares in self.shares.items():
+            urls = urls.join(shares, name, "left").fillna(self.prior, [f"{name}_blocked"])
         return urls
 
     def judge(self, urls: DataFrame) -> DataFrame:

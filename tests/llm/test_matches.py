@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerflow.llm import near_duplicates, neighbors, packing, repeated_spans
 from ledgerflow.llm.components import components
@@ -81,11 +83,18 @@ def test_suffix_array():
         assert suffix_array(np.frombuffer(data, np.uint8), 99).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
 
 
-@pytest.mark.parametrize("crowd", [repeated_spans.CROWD, 1])
-def test_repeated_passages(docs, monkeypatch, crowd):
+@pytest.mark.parametrize("crowd, size, chunk", [(repeated_spans.CROWD, 400, repeated_spans.CHUNK), (1, 400, 700), (repeated_spans.CROWD, 200, 700)])
+def test_repeated_passages(docs, monkeypatch, crowd, size, chunk):
     monkeypatch.setattr(repeated_spans, "CROWD", crowd)
+    stretches = repeated_spans.stretches
+
+    def in_chunks(*args):
+        repeated_spans.CHUNK = chunk
+        return stretches(*args)
+
+    monkeypatch.setattr(repeated_spans, "stretches", in_chunks)
     texts = [(text or "").encode() for text in corpus()]
-    seen, size = {}, repeated_spans.WINDOW
+    seen = {}
     for number, text in enumerate(texts):
         for start in range(len(text) - size + 1):
             seen.setdefault(text[start:start + size], []).append((number, start))
@@ -93,7 +102,7 @@ def test_repeated_passages(docs, monkeypatch, crowd):
     for places in seen.values():
         for number, start in places if len(places) > 1 else ():
             covered[number][start:start + size] = True
-    found = {row.doc_id: row for row in repeated_spans.remove_repeats(docs).collect()}
+    found = {row.doc_id: row for row in repeated_spans.remove_repeats(docs, window=size).collect()}
     assert len(found) == len(texts)
     for number, (text, gone) in enumerate(zip(texts, covered)):
         row = found[number]
@@ -101,6 +110,16 @@ def test_repeated_passages(docs, monkeypatch, crowd):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(text), gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+def test_repeats_are_cut_out_in_place(spark):
+    """Invented texts beside columns named like those of the operator."""
+    shared = " ".join(f"w{i}" for i in range(70))
+    rows = [(1, f"first {shared} é", "x", 1), (2, f"{shared} second", None, 2), (3, None, "y", 3), (4, "", "z", 4), (5, "é" * 150, "é", 5), (6, "x" + "é" * 150, "é", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeats string, id int")
+    found = {row.doc_id: tuple(row) for row in repeated_spans.drop_repeats(docs, window=200).collect()}
+    assert found == {1: (1, "first  é", "x", 1), 2: (2, " second", None, 2), 3: rows[2], 4: rows[3], 5: (5, "", "é", 5), 6: (6, "x", "é", 6)}
+    assert repeated_spans.drop_repeats(docs.limit(0)).columns == docs.columns
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
@@ -164,6 +183,18 @@ def test_packing(spark):
     assert len(sequences) <= 1 + -(-sum(row.length for row in rows) // packing.SEQUENCE_LENGTH)
 
 
+def test_pieces_hold_the_tokens_of_the_library(spark):
+    texts = ["", "one two  three\n", "<|endoftext|> é 你好", "a" + " " * 300_000 + "b", "word " * 3_000]
+    library = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, piece string")
+    rows = {(row.doc_id, row.piece): row for row in packing.packed_documents(docs, tokenizer_path(TOKENIZER_FILE)).collect()}
+    for number, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for (_, piece), row in sorted((item for item in rows.items() if item[0][0] == number)):
+            assert row.ids_crc32 == zlib.crc32(ids[row.start:row.start + row.length].tobytes())
+        assert row.start + row.length == len(ids)
+
+
 def test_pack_histogram_places_everything():
     rng = random.Random(2)
     histogram = {length: rng.randint(1, 40) for length in rng.sample(range(1, 200), 60)}

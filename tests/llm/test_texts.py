@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 import textwrap
+from collections import Counter
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm import licenses, quality, site_lines, tokens, urls
+from ledgerflow.llm import bpe, licenses, quality, site_lines, tokens, urls
 from ledgerflow.llm.bpe import SPLIT_PATTERN, EditableEncoding, text_encoder
+from ledgerflow.tables import read_table
 
 PROSE = " ".join(f"word{i}" for i in range(60))
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "it's  3 o'clock\r\n", "é 你好 \U0001f600", "<|endoftext|>x", "x" * 3000, "the same\n" * 300, " \t ", "the end "]
@@ -68,6 +70,20 @@ def test_lines_of_small_sites(spark):
     assert [found[i].text for i in range(len(rows))] == [f"own {i}" for i in range(4)] + [text for _, text in rows[4:]]
 
 
+def test_removed_lines_against_counting_pages(spark, small):
+    docs = [row for row in read_table(spark, small, "documents").collect()]
+    pages = {}
+    for row in docs:
+        pages.setdefault(row.source, set()).add(row.text)
+    shared = {source: Counter(line for text in texts for line in {part.strip(" \t\r") for part in (text or "").split("\n")} if line) for source, texts in pages.items()}
+    for row in site_lines.documents_without_boilerplate(spark, small).collect():
+        text = next(doc.text for doc in docs if doc.doc_id == row.doc_id)
+        common = lambda line: shared[row.source][line.strip(" \t\r")] >= max(site_lines.LEAST_PAGES, site_lines.BOILERPLATE_RATIO * len(pages[row.source]) + 1e-9)
+        lines = (text or "").split("\n")
+        assert row.n_removed == sum(map(common, lines))
+        assert row.text == (None if text is None else "\n".join(line for line in lines if not common(line)))
+
+
 def test_tokens_match_the_libraries(docs):
     path = tokens.tokenizer_path(tokens.RANKS_FILE)
     ranks = text_encoder(read(tokens.RANKS_FILE)).vocabulary.ids
@@ -87,6 +103,14 @@ def test_tokens_match_the_libraries(docs):
     assert tokens.encode(docs.limit(0), path).count() == 0
 
 
+def test_special_tokens_stay_known_when_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 4)
+    encoder = bpe.TextEncoder(bpe.parse_vocabulary(read("byte_bpe_50k.json")))
+    text = "<|endoftext|>".join(f"word{i}" for i in range(30))
+    ids = [number for piece in encoder.piece_ids(text) for number in piece]
+    assert ids.count(50256) == 29
+
+
 def test_edits_reencode_only_their_surroundings():
     encoder = text_encoder(read(tokens.RANKS_FILE))
     rng = random.Random(5)
