@@ -16,56 +16,53 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.packing import packed_documents
 from ledgerflow.llm.quality import passes, quality_ledger
-from ledgerflow.llm.repeated_spans import remove_repeats
-from ledgerflow.llm.rows import stored
+from ledgerflow.llm.repeated_spans import drop_repeats
+from ledgerflow.llm.rows import numbered, stored
 from ledgerflow.llm.site_lines import drop_boilerplate
 from ledgerflow.llm.tokens import TOKENIZER_FILE, tokenizer_path
 from ledgerflow.tables import read_table
 
+PASSAGE_BYTES = 200  # of the shortest passage that counts as repeated, about 40 words
 
-ROW = "row number"
 
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number per row, stored so that every later read sees the same one."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-
-
-def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with the text replaced and counted again."""
-    changed = docs.withColumn("text", F.expr(text))
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+def _recounted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if they have it, counted again."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the prose policy."""
+    """Drop documents that fail the prose policy, among them null and empty texts."""
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
     return quality_ledger(whole, key="document").where(passes("prose-1")).select("document.*")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that a source repeats on many of its documents."""
-    return _with_text(drop_boilerplate(docs), "text").select(*docs.columns)
+    """Take out lines that a source repeats on many of its documents; null and empty texts stay as they are."""
+    return _recounted(drop_boilerplate(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id, null last."""
-    rows = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = (near_duplicates(rows, key=ROW).join(rows.select(ROW, "doc_id"), ROW)
-            .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first").getField(ROW).alias(ROW)))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, null last.
+
+    Null and empty texts are near duplicates of nothing and stay.
+    """
+    rows, number = numbered(docs)
+    groups = stored(near_duplicates(rows, key=number).select(F.col(number).alias("member"), F.col("component_id").alias("group"))
+                    .join(rows.select(F.col(number).alias("of"), F.col("doc_id").alias("id")), F.col("member") == F.col("of"))
+                    .select("member", "group", F.struct(F.col("id").isNull(), "id", "member").alias("order")), "groups")
+    first = groups.groupBy("group").agg(F.min("order")["member"].alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")
+    others = groups.join(first, "group").where("member <> first").select(F.col("member").alias(number))
+    return rows.join(others, number, "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages that occur elsewhere as well."""
-    rows = _numbered(docs)
-    changed = remove_repeats(rows, key=ROW, as_text=True).where("n_removed > 0").select(ROW, "kept")
-    return _with_text(rows.join(changed, ROW, "left"), "coalesce(kept, text)").select(*docs.columns)
+    """Take out passages that occur elsewhere as well; null and empty texts stay as they are."""
+    rows, number = numbered(docs)
+    return _recounted(drop_repeats(rows, key=number, window=PASSAGE_BYTES)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
+    """Tokenize the documents and pack them into sequences; null and empty texts are an end token each."""
     return packed_documents(docs, tokenizer_path(TOKENIZER_FILE))
 
 
