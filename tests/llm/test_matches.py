@@ -116,7 +116,7 @@ def test_repeats_are_cut_out_in_place(spark):
     rows = [(1, f"first {shared} é", "x", 1), (2, f"{shared} second", None, 2), (3, None, "y", 3), (4, "", "z", 4), (5, "é" * 150, "é", 5), (6, "x" + "é" * 150, "é", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, repeats string, id int")
     found = {row.doc_id: tuple(row) for row in repeated_spans.drop_repeats(docs, window=200).collect()}
-    assert found == {1: (1, "first  é", "x", 1), 2: (2, " second", None, 2), 3: rows[2], 4: rows[3], 5: (5, "", "é", 5), 6: (6, "x", "é", 6)}
+    assert found == {1: (1, "first é", "x", 1), 2: (2, "second", None, 2), 3: rows[2], 4: rows[3], 5: (5, "", "é", 5), 6: (6, "x", "é", 6)}
     assert repeated_spans.drop_repeats(docs.limit(0)).columns == docs.columns
 
 
