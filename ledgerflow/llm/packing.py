@@ -36,7 +36,8 @@ WEIGHT_LOSS = 0.1       # how fast covered lengths lose weight
 LONG_WEIGHT = 0.3       # extra weight of long pieces, which are hard to place late
 PIECES_PER_GROUP = 50_000
 
-LONG_BLANK = re.compile(r"\s{100000}")  # longer ones exceed what the library can split
+LONGEST_BLANK = 100_000  # white space in a row that the library is given to split; it fails at some length beyond
+LONG_BLANK = re.compile(r"\s{%d}" % LONGEST_BLANK)
 
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it), one sequence
 
@@ -172,7 +173,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE
     names = ["piece", "start", "length", "ids_crc32"]
 
     def encoded(text_: str) -> list[int]:
-        if LONG_BLANK.search(text_):
+        if len(text_) >= LONGEST_BLANK and LONG_BLANK.search(text_):
             return [number for piece in text_encoder(content.value).piece_ids(text_) for number in piece]
         return library_encoding(content.value).encode(text_, allowed_special="all")
 
