@@ -2,11 +2,12 @@
 
 Which lengths go together is a linear program over the length histogram: use
 as few sequences as possible so that the chosen combinations of lengths cover
-every count.  Multiplicative weights solve it: a knapsack finds the most
-valuable combination at the present weights, and lengths it covers lose weight.
-Combinations are used a whole number of times; what remains is packed best-fit,
-longest first.  The
-histogram has at most one entry per length, so this part is as small for any
+every count.  Multiplicative weights solve it: a knapsack prices the room of a
+sequence, combinations near its best value share the sequences, and a length
+gains weight while they cover too little of it and loses weight when they cover
+too much.  The average over the later rounds is a fractional solution.  It is rounded to
+whole sequences, and the pieces that these leave are packed best-fit, longest first.
+The histogram has at most one entry per length, so this part is as small for any
 corpus.  Spark numbers the pieces of each length and looks up their places.
 """
 
@@ -16,6 +17,7 @@ import re
 import zlib
 from collections import Counter
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,12 @@ from .tokens import TOKENIZER_FILE, shared_vocabulary, tokenizer_path
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 
-KNAPSACKS = 200         # combinations the linear program may choose from
-WEIGHT_LOSS = 0.1       # how fast covered lengths lose weight
-LONG_WEIGHT = 0.3       # extra weight of long pieces, which are hard to place late
+KNAPSACKS = 60          # rounds of the linear program
+SETTLING = 30           # first rounds, whose weights are still far off; the solution is the average of the others
+COMBINATIONS = 2000     # combinations that share the sequences in one round
+TOLERANCE = 0.0005      # how far below the best value a combination may be, as a share of a sequence
+WEIGHT_STEP = 0.6       # how fast weights follow what is covered
+ROUNDED_SHARES = (1, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0)  # of the rounded combinations; those of the best plan are used
 PIECES_PER_GROUP = 50_000
 
 LONGEST_BLANK = 100_000  # white space in a row that the library is given to split; it fails at some length beyond
@@ -42,55 +47,90 @@ LONG_BLANK = re.compile(r"\s{%d}" % LONGEST_BLANK)
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it), one sequence
 
 
-def best_combination(lengths: np.ndarray, weights: np.ndarray, most: np.ndarray, capacity: int) -> Counter:
-    """The lengths of highest total weight that fit ``capacity``, by dynamic programming.
+def knapsack_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The highest total price that fits each room up to ``capacity``; lengths are sorted and may repeat."""
+    best = np.zeros(capacity + 1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
+    for room in range(1, capacity + 1):
+        n = fitting[room]
+        best[room] = max(best[room - 1], (best[room - lengths[:n]] + prices[:n]).max(initial=0))
+    return best
 
-    Lengths may repeat; repeats beyond ``most`` are taken out afterwards.
-    """
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    until = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for size in range(1, capacity + 1):
-        best[size], choice[size] = best[size - 1], -1
-        if until[size]:
-            values = best[size - lengths[:until[size]]] + weights[:until[size]]
-            at = int(values.argmax())
-            if values[at] > best[size]:
-                best[size], choice[size] = values[at], at
-    chosen: Counter = Counter()
-    while capacity > 0:
-        if choice[capacity] < 0:
-            capacity -= 1
-        else:
-            chosen[int(choice[capacity])] += 1
-            capacity -= int(lengths[choice[capacity]])
-    return Counter({at: min(n, int(most[at])) for at, n in chosen.items()})
-
-
-def cover_lengths(histogram: Counter, capacity: int, rounds: int = KNAPSACKS) -> list[tuple[Pattern, int]]:
-    """Combinations and how often to use each; what they cover leaves ``histogram``.
-
-    Every combination is used as often as its scarcest length allows.
+
+def near_best_combinations(lengths: np.ndarray, counts: np.ndarray, prices: np.ndarray, capacity: int,
+                           random: np.random.Generator) -> np.ndarray:
+    """Draw combinations that fit ``capacity``, the likelier the nearer they are to the knapsack's best value.
+
+    One row per combination holds positions in ``lengths``, in ascending order;
+    the position after the last stands for room left free.
     """
+    best, free = knapsack_values(lengths, prices, capacity), len(lengths)
+    rest = np.arange(capacity + 1)[:, None] - lengths
+    loss = np.where(rest >= 0, best[:, None] - best[np.maximum(rest, 0)] - prices, np.inf)
+    shares = np.column_stack([counts / counts.sum() * np.exp(-loss / TOLERANCE), np.exp(-best / TOLERANCE) / free])
+    until = np.cumsum(shares, axis=1)
+    until = (until / until[:, -1:] + np.arange(capacity + 1)[:, None]).ravel()  # ascending over all rooms
+    room, drawn = np.full(COMBINATIONS, capacity), []
+    while room.any():
+        found = np.searchsorted(until, room + random.random(COMBINATIONS), side="right") - room * (free + 1)
+        drawn.append(np.minimum(found, free))
+        room = np.where(drawn[-1] == free, 0, room - lengths[np.minimum(drawn[-1], free - 1)])
+    return np.sort(np.column_stack(drawn), axis=1)
+
+
+def fractional_cover(histogram: dict[int, int], capacity: int) -> dict[Pattern, float]:
+    """How often to use each combination, in fractions, so that about every count is covered."""
     lengths = np.array(sorted(length for length, n in histogram.items() if n))
-    counts = np.array([histogram[int(length)] for length in lengths])
-    weights, left = lengths / capacity * (1 + LONG_WEIGHT * lengths / capacity), counts.copy()
-    packed = []
-    while left.any() and len(packed) < rounds:
-        open_ = np.flatnonzero(left)
-        chosen = {int(open_[at]): n for at, n in best_combination(lengths[open_], weights[open_], left[open_], capacity).items()}
-        times = int(min(left[at] // n for at, n in chosen.items()))
-        packed.append((tuple((int(lengths[at]), n) for at, n in chosen.items()), times))
-        for at, n in chosen.items():
-            left[at] -= n * times
-            weights[at] *= 1 - WEIGHT_LOSS * n * times / counts[at]
-            histogram[int(lengths[at])] -= n * times
-    return packed
+    counts = np.array([histogram[int(length)] for length in lengths], float)
+    each = float(lengths @ counts) / capacity / COMBINATIONS
+    random, log_weights, uses = np.random.default_rng(0), np.zeros(len(lengths)), Counter()
+    for number in range(KNAPSACKS):
+        drawn = near_best_combinations(lengths, counts, lengths / capacity + TOLERANCE * log_weights, capacity, random)
+        covered = np.bincount(drawn.ravel(), minlength=len(lengths) + 1)[:-1] * each / counts
+        log_weights -= WEIGHT_STEP * (np.minimum(covered, 4) - 1)
+        if number >= SETTLING:
+            for row in drawn.tolist():
+                uses[tuple(row)] += each / (KNAPSACKS - SETTLING)
+    cover: Counter = Counter()
+    for row, times in uses.items():
+        cover[tuple((int(lengths[at]), n) for at, n in Counter(row).items() if at < len(lengths))] += times
+    return cover
+
+
+def whole_uses(cover: dict[Pattern, float], histogram: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
+    """``cover`` rounded up to whole uses, as far as the counts reach.
+
+    Combinations that leave the least room and have the fewest pieces come
+    first, which spares short pieces for the rest.
+    """
+    def order(pattern: Pattern):
+        return capacity - sum(length * n for length, n in pattern), sum(n for _, n in pattern), -cover[pattern], pattern
+
+    left, rounded = Counter(histogram), []
+    for pattern in sorted(cover, key=order):
+        times = min(ceil(cover[pattern]), *(left[length] // n for length, n in pattern))
+        if times:
+            rounded.append((pattern, times))
+            left.subtract({length: n * times for length, n in pattern})
+    return rounded
 
 
 def pack_histogram(histogram: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
-    """Sequences for ``histogram`` (count by length) as patterns and their numbers of uses."""
-    left = Counter(histogram)
-    return cover_lengths(left, capacity) + best_fit(left, capacity)
+    """Sequences for ``histogram`` (count by length) as patterns and their numbers of uses.
+
+    Never more sequences than best-fit alone gives.
+    """
+    if not any(histogram.values()):
+        return []
+    rounded = whole_uses(fractional_cover(histogram, capacity), histogram, capacity)
+
+    def plan(share: float) -> list[tuple[Pattern, int]]:
+        used, left = rounded[:int(len(rounded) * share)], Counter(histogram)
+        for pattern, times in used:
+            left.subtract({length: n * times for length, n in pattern})
+        return used + best_fit(left, capacity)
+
+    return min(map(plan, ROUNDED_SHARES), key=lambda packed: sum(times for _, times in packed))
 
 
 def best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:

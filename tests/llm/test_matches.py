@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -202,3 +203,26 @@ def test_pack_histogram_places_everything():
     placed = {length: sum(times * n for pattern, times in packed for size, n in pattern if size == length) for length in histogram}
     assert placed == histogram
     assert all(sum(length * n for length, n in pattern) <= 200 for pattern, _ in packed)
+    assert sum(times for _, times in packed) <= sum(times for _, times in packing.best_fit(histogram, 200))
+
+
+def test_linear_program_gives_most_sequences():
+    rng = random.Random(5)
+    histogram = Counter(min(2048, int(rng.lognormvariate(5.8, 1)) + 1) for _ in range(5_000))
+    cover = packing.fractional_cover(histogram, 2048)
+    covered = Counter()
+    for pattern, times in cover.items():
+        assert sum(length * n for length, n in pattern) <= 2048
+        for length, n in pattern:
+            covered[length] += n * times
+    assert sum(min(covered[length], n) for length, n in histogram.items()) > 0.8 * sum(histogram.values())
+    rounded = {pattern for pattern, _ in packing.whole_uses(cover, histogram, 2048)}
+    packed = packing.pack_histogram(histogram, 2048)
+    sequences = sum(times for _, times in packed)
+    assert sum(times for pattern, times in packed if pattern in rounded) > sequences / 2
+    assert sequences <= sum(times for _, times in packing.best_fit(histogram, 2048))
+
+
+def test_pack_histogram_of_few_lengths():
+    for histogram, sequences in (({}, 0), ({1: 5}, 1), ({10: 3}, 3), ({7: 100}, 100), ({6: 10, 4: 10}, 10)):
+        assert sum(times for _, times in packing.pack_histogram(histogram, 10)) == sequences
