@@ -241,7 +241,7 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_LENGTH) -
     share is spread over many tasks.  No pieces give no rows.
     """
     histogram = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    places = Places(pack_histogram(histogram, capacity))
+    places = pieces.sparkSession.sparkContext.broadcast(Places(pack_histogram(histogram, capacity)))  # grows with the lengths, not the corpus
     groups = F.greatest(F.lit(1), (F.col("pieces of length") / PIECES_PER_GROUP).cast("int"))
     counted = pieces.groupBy("length").agg(F.count("*").alias("pieces of length"))
     grouped = pieces.join(F.broadcast(counted), "length").withColumn("group", F.pmod(F.xxhash64(*order), groups))
@@ -254,7 +254,7 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_LENGTH) -
     names = [*pieces.columns, "sequence_id", "offset"]
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = places.find(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
+        found = places.value.find(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
         return pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found)], names)
 
     kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
