@@ -156,6 +156,11 @@ def test_number_text():
     assert xlsx.number_text("1e-7") == "0,0000001"
 
 
+def test_number_text_of_numbers_stored_with_comma():
+    written = ["508,71", "-1,07", "1.975.928,23", "0,00", " 100056", "1.2,3", "n/d"]
+    assert [xlsx.number_text(text) for text in written] == ["508,71", "-1,07", "1975928,23", "0", "100056", "1.2,3", "n/d"]
+
+
 # ---------------------------------------------------------------- brute force
 
 
