@@ -49,6 +49,25 @@ def make_xlsx(rows: list[list]) -> bytes:
     return buf.getvalue()
 
 
+class Stored(float):
+    """A numeric workbook cell with the text that the file holds for it."""
+
+    def __new__(cls, text: str):
+        cell = super().__new__(cls, 0)
+        cell.text = text
+        return cell
+
+    def __str__(self) -> str:
+        return self.text
+
+
+def comma_workbook(path: str) -> tuple[str, bytes]:
+    """A path and an archive of two claims lines (made up) whose numbers are stored with a comma."""
+    sheet = [["DATA", "REG ANS", "DSCONTA", "VL_SALDO_FINAL"],
+             ["2024-04-01", Stored(" 1"), "Eventos", Stored("1.300,50")], ["2024-04-01", 2, "Sinistros", Stored("-0,50")]]
+    return path, make_zip([("lines.xlsx", make_xlsx(sheet))])
+
+
 def make_zip(members: list[tuple[str, bytes]]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -352,3 +371,8 @@ def test_audit_goes_on_past_bad_archives(spark):
     archives = archives_df(spark, [("q/1T2025.zip", b""), ("q/x.zip", make_zip([("a.csv", GOOD + b"2025-01-01;1;x;1\n")]))])
     assert {tuple(map(str, row)) for row in audit_archives(archives).collect()} == {
         ("q/1T2025.zip", "1T2025", "None", "None", "['unreadable']"), ("q/x.zip", "None", "1", "None", "['no_period']")}
+
+
+def test_workbook_lines_with_comma_numbers(spark):
+    rows = I.ingest(archives_df(spark, [comma_workbook("a/2T2024.zip")])).collect()
+    assert {(r["reg_ans"], r["vl_saldo_final"], r["period"]) for r in rows} == {("1", "1300,5", "2T2024"), ("2", "-0,5", "2T2024")}
