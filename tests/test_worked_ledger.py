@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgerflow import tables
 from ledgerflow.plans import filings, from_files, ledger, quarantine, registry, snapshots, warehouse
-from tests.test_archives import make_zip
+from tests.test_archives import comma_workbook, make_zip
 
 SP, RJ = "11222333000181", "11444777000161"
 FEBRUARY, MAY, AUGUST = (datetime.datetime(2024, month, 1, 12) for month in (2, 5, 8))
@@ -130,3 +131,18 @@ def test_questions_from_published_files(spark, published):
     assert rows_of(from_files.load_and_answer(spark, *published)) == {
         ("top_growth", 1, "São João", 200.0, None), ("top_states", 1, "SP", 400.0, 400.0), ("top_states", 2, "RJ", 50.0, 50.0),
         ("above_average_operators", 1, None, 0.0, None)}
+
+
+@pytest.fixture(scope="module")
+def with_workbook(published, tmp_path_factory):
+    """The first quarter as published and, for the second, a workbook that stores its numbers with a comma."""
+    path = tmp_path_factory.mktemp("with-workbook")
+    (path / "1T2024.zip").write_bytes((Path(published[0]) / "1T2024.zip").read_bytes())
+    name, content = comma_workbook("2T2024.zip")
+    (path / name).write_bytes(content)
+    return str(path), published[1]
+
+
+def test_report_with_comma_workbook(spark, with_workbook):
+    found = [tuple(row) for row in from_files.expense_report(spark, *with_workbook).collect()]
+    assert found == [("São João", "SP", Decimal("1400.50"), Decimal("700.25"), Decimal("848.88"))]
