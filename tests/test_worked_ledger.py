@@ -146,3 +146,8 @@ def with_workbook(published, tmp_path_factory):
 def test_report_with_comma_workbook(spark, with_workbook):
     found = [tuple(row) for row in from_files.expense_report(spark, *with_workbook).collect()]
     assert found == [("São João", "SP", Decimal("1400.50"), Decimal("700.25"), Decimal("848.88"))]
+
+
+def test_questions_with_comma_workbook(spark, with_workbook):
+    assert rows_of(from_files.load_and_answer(spark, *with_workbook)) == {
+        ("top_growth", 1, "São João", 1200.5, None), ("top_states", 1, "SP", 1400.5, 1400.5), ("above_average_operators", 1, None, 0.0, None)}
