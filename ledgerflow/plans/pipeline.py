@@ -88,7 +88,7 @@ def identify_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     rows = ledger.identify_ledger_lines(spark, folder)
     out = run_dir(spark, "identify_ledger_lines")
     persisted = _persist(rows, f"{out}/identified")
-    files.write_csv_folder(persisted, f"{out}/csv")
+    files.write_csv_folder(persisted, f"{out}/csv", packed=True)
     _report("identified", {"unmatched": persisted.where(F.col("registro_operadora").isNull()).count()})
     return persisted
 
@@ -105,7 +105,7 @@ def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "ingest_ledgers")
     lines = _persist(ingest.ingest(tables.ledger_archives(spark, folder)).select(*ingest.LEDGER_OUTPUT),
                      f"{out}/lines")
-    files.write_csv_folder(lines, f"{out}/despesas_normalizadas", bom=True)
+    files.write_csv_folder(lines, f"{out}/despesas_normalizadas", bom=True, packed=True)
     return lines
 
 
@@ -117,7 +117,7 @@ def run_expense_report(spark: SparkSession, archives: DataFrame, registry: DataF
     and ZIP; logs the row count of every stage.
     """
     lines = _persist(ingest.ingest(archives).select(*ingest.LEDGER_OUTPUT), f"{out_dir}/lines")
-    files.write_csv_folder(lines, f"{out_dir}/despesas_normalizadas", bom=True)
+    files.write_csv_folder(lines, f"{out_dir}/despesas_normalizadas", bom=True, packed=True)
     consolidated, _ = run_consolidation(spark, lines, registry, out_dir)
     valid = ledger.validated_consolidated(consolidated)
     files.write_csv_folder(valid.select("cnpj", "legal_name", "period", "year", "amount"),

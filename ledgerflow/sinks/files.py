@@ -234,7 +234,10 @@ def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",", encoding
 
 # ---------------------------------------------------------------- distributed CSV
 
-def write_csv_folder(df: DataFrame, folder: str, header: list[str] | None = None, bom: bool = False) -> None:
+PACKED_ROWS = 1_000_000  # rows of a compressed part file, which one task reads alone
+
+
+def write_csv_folder(df: DataFrame, folder: str, header: list[str] | None = None, bom: bool = False, packed: bool = False) -> None:
     """Write ``df`` with Spark's CSV writer as a folder of part files, each
     with a header, in parallel and without Python.
 
@@ -242,13 +245,17 @@ def write_csv_folder(df: DataFrame, folder: str, header: list[str] | None = None
     (no trimming), null as an empty field, an empty string as ``""``, and
     fields holding a comma, quote or line break are quoted with doubled
     quotes.  With ``bom`` every part file starts with the byte-order mark:
-    it is written as the first character of the header line.
+    it is written as the first character of the header line.  ``packed``
+    compresses the part files with gzip, for exports of single ledger lines,
+    whose text is many times larger than the table it comes from.
     """
     names = list(header or df.columns)
     if bom:
         names[0] = BOM + names[0]
-    out = df.toDF(*names)
-    (out.write.mode("overwrite").option("header", True).option("sep", ",").option("encoding", "UTF-8")
+    writer = df.toDF(*names).write.mode("overwrite")
+    if packed:
+        writer = writer.option("compression", "gzip").option("maxRecordsPerFile", PACKED_ROWS)
+    (writer.option("header", True).option("sep", ",").option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""')

@@ -8,6 +8,8 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
+import pyarrow as pa
+
 from ledgerflow.operators.aggregates import by_total
 from ledgerflow.plans import exports
 from ledgerflow.sinks import files
@@ -78,3 +80,19 @@ def test_statistics_in_parts_hold_the_same_rows_in_order(spark):
         assert header == one[0]
         lines += rows
     assert lines == one[1:]
+
+
+def test_lines_as_compressed_csv_parts(spark):
+    folder = f"{tempfile.mkdtemp(prefix='export-')}/lines"
+    rows = sample(spark).select("legal_name", "state")
+    files.write_csv_folder(rows, folder, packed=True)
+    parts = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+    assert sorted(map(str, files.read_csv_text(spark, folder).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_csv_lines_of_whole_columns():
+    texts = ["x", "", None, " padded ", 'a "quoted", one', "two\nlines\r\n", "é", "\n"]
+    batch = pa.RecordBatch.from_pydict({"a": texts, "n": [None, *range(7)], "b": texts[::-1]})
+    expected = [",".join(map(files.csv_field, row)) + "\n" for row in zip(*(column.to_pylist() for column in batch.columns))]
+    assert list(files.csv_lines(iter([batch, batch.slice(2, 3), batch.slice(0, 0)]))) == expected + expected[2:5]
