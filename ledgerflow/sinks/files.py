@@ -21,6 +21,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +49,23 @@ def csv_field(value) -> str:
     return text
 
 
+def _csv_column(column: pa.Array) -> pa.Array:
+    """The column's fields as ``csv_field`` gives them; text is handled a whole column at a time."""
+    if not pa.types.is_string(column.type):
+        return pa.array([csv_field(value) for value in column.to_pylist()], pa.string())
+    special = pc.match_substring_regex(column, '[,"\n\r]|^$')
+    if pc.any(special).as_py():
+        quoted = pc.binary_join_element_wise('"', pc.replace_substring(column, '"', '""'), '"', "")
+        column = pc.if_else(special, quoted, column)
+    return pc.fill_null(column, "")
+
+
 def csv_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     """CSV lines of Arrow record batches, in order."""
     for batch in batches:
-        columns = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
-        for row in zip(*columns):
-            yield ",".join(csv_field(v) for v in row) + "\n"
+        if batch.num_rows:
+            *first, last = map(_csv_column, batch.columns)
+            yield from pc.binary_join_element_wise(*first, pc.binary_join_element_wise(last, "\n", ""), ",").to_pylist()
 
 
 def _filesystem(path: str):
